@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import key_account, key_layout
-from ledgerflow.operators import scans, versions
+from ledgerflow.operators import lookups, scans, versions
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
 
@@ -295,3 +295,27 @@ FROM current c JOIN snapshot s USING (row_key)
 WHERE c.accountKey IS DISTINCT FROM s.accountKey
    OR c.balance IS DISTINCT FROM s.balance
    OR c.units IS DISTINCT FROM s.units"""
+
+
+def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LOOKUP_TABLE)
+
+
+def lookup_positions_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current position for each requested row key, duplicates and
+    misses kept."""
+    return lookups.lookup_by_keys(read_log(spark, data_dir), read_lookups(spark, data_dir))
+
+
+def snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot record for each requested row key, or NULLs."""
+    return lookups.snapshot_lookup(read_log(spark, data_dir), read_lookups(spark, data_dir))
+
+
+LOOKUP_POSITIONS_BY_KEYS_SQL = f"""WITH {CURRENT_VALUES_CTE}
+SELECT l.rowKey, l.batch_id, 1 AS num, c.accountKey AS acctKey, c.balance, c.row_key AS date, c.units
+FROM position_lookups l LEFT JOIN current c ON l.rowKey = c.row_key"""
+
+SNAPSHOT_LOOKUP_SQL = f"""WITH {_SNAPSHOT_CTE}
+SELECT l.rowKey, l.batch_id, s.accountKey, s.balance, s.units
+FROM position_lookups l LEFT JOIN snapshot s ON l.rowKey = s.row_key"""
