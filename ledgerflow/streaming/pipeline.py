@@ -1,0 +1,185 @@
+"""The account-message pipeline: topic -> position table and serving snapshot.
+
+One checkpointed streaming query reads the topic and, in each micro-batch:
+
+1. keeps one record per (topic, partition, offset) and parses it once;
+2. writes rejected messages to the quarantine, with the reason;
+3. upserts each valid message's amount as the balance of ``account_date``
+   by appending the batch's updates to the position log;
+4. records which (topic, partition, offset) coordinates it consumed;
+5. checks the existence gate against the position table and, when open,
+   appends whole positions to the snapshot log, after the table.
+
+Every output of a batch goes to a folder named by the batch id, written
+in overwrite mode: when Spark replays a batch after a failure it rewrites
+the same folders, so a message applied twice leaves no trace, and the
+checkpoint makes a restarted query resume after the last committed batch.
+Reads resolve the logs: per key, the message with the greatest
+(timestamp, partition, offset) wins, whatever the arrival order, so the
+result equals one batch run over the whole topic.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.functions import keys
+from ledgerflow.functions.messages import distinct_records, message_order, parse_messages
+from ledgerflow.operators.lookups import gate_open
+from ledgerflow.streaming.sources import topic_records
+
+_COORDINATE = "topic string, partition int, offset bigint"
+LOG_SCHEMAS = {
+    "rejects": f"{_COORDINATE}, value binary, reason string",
+    "position_updates": "row_key string, balance string, timestamp timestamp, partition int, offset bigint",
+    "consumed": _COORDINATE,
+    "snapshot_puts": (
+        "id string, num int, acctKey string, balance string, date string, units string, "
+        "timestamp timestamp, partition int, offset bigint"
+    ),
+}
+
+
+@dataclass(frozen=True)
+class PositionStream:
+    """Folders of one pipeline: its checkpoint and its output logs."""
+
+    root: str
+    topic: str = "ledger.accounts"
+    gate_prefix: str | None = None
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def log_path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def batch_path(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/batch={batch_id}"
+
+    # Reading the resolved tables ---------------------------------------
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A log, or an empty frame of its schema before the first batch."""
+        try:
+            return spark.read.parquet(self.log_path(name)).drop("batch")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], LOG_SCHEMAS[name])
+
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """The position table: per row key, the balance of the newest message
+        and that message's timestamp."""
+        updates = self._read(spark, "position_updates")
+        return (
+            updates.groupBy("row_key")
+            .agg(F.max_by(F.struct("balance", "timestamp"), message_order()).alias("_w"))
+            .select("row_key", F.col("_w.balance").alias("balance"), F.col("_w.timestamp").alias("updated_at"))
+        )
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """Serving snapshot: per id, the newest whole position."""
+        puts = self._read(spark, "snapshot_puts")
+        record = F.struct("num", "acctKey", "balance", "date", "units")
+        return (
+            puts.groupBy("id")
+            .agg(F.max_by(record, message_order()).alias("_p"))
+            .select("id", "_p.*")
+        )
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Quarantined messages, once per record coordinate."""
+        return distinct_records(self._read(spark, "rejects")).select(
+            "topic", "partition", "offset", "value", "reason"
+        )
+
+    def offsets(self, spark: SparkSession) -> DataFrame:
+        """Per topic partition: the greatest offset consumed and the number
+        of distinct offsets (replays once), valid and rejected alike."""
+        return (
+            self._read(spark, "consumed")
+            .groupBy("topic", "partition")
+            .agg(F.max("offset").alias("max_offset"), F.count_distinct("offset").alias("records"))
+        )
+
+    # Writing one micro-batch -------------------------------------------
+
+    def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
+        spark = batch.sparkSession
+        records = distinct_records(topic_records(batch, self.topic))
+        parsed = parse_messages(records).persist()
+        try:
+            parsed.where(~F.col("valid")).select(
+                "topic", "partition", "offset", "value", "reason"
+            ).write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
+
+            valid = parsed.where(F.col("valid"))
+            valid.select(
+                keys.composite_key("accountKey", "date").alias("row_key"),
+                F.col("amount").alias("balance"),
+                "timestamp",
+                "partition",
+                "offset",
+            ).write.mode("overwrite").parquet(self.batch_path("position_updates", batch_id))
+
+            parsed.select("topic", "partition", "offset").write.mode("overwrite").parquet(
+                self.batch_path("consumed", batch_id)
+            )
+
+            puts = valid.select(
+                keys.composite_key("accountKey", "date").alias("id"),
+                "num",
+                F.col("accountKey").alias("acctKey"),
+                F.col("amount").alias("balance"),
+                "date",
+                F.lit("").alias("units"),
+                "timestamp",
+                "partition",
+                "offset",
+            )
+            if not self._gate_open(spark, position_table):
+                puts = puts.where(F.lit(False))
+            puts.write.mode("overwrite").parquet(self.batch_path("snapshot_puts", batch_id))
+        finally:
+            parsed.unpersist()
+
+    def _gate_open(self, spark: SparkSession, position_table: DataFrame | None) -> bool:
+        """The gate checks the position table: the seeded rows, then the
+        keys the stream has upserted so far (this batch included)."""
+        if self.gate_prefix is None:
+            return True
+        if position_table is not None and gate_open(position_table, self.gate_prefix):
+            return True
+        return gate_open(self._read(spark, "position_updates"), self.gate_prefix)
+
+
+def run_position_stream(
+    records: DataFrame,
+    pipeline: PositionStream,
+    *,
+    position_table: DataFrame | None = None,
+    available_now: bool = True,
+):
+    """Start the pipeline over a streaming DataFrame of broker records.
+
+    With ``available_now`` the query processes everything available and
+    stops; otherwise it keeps running and the handle is returned. The
+    checkpoint lives in the pipeline's folder, so running again with the
+    same folder resumes where the last run stopped.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pipeline.process_batch(batch, batch_id, position_table)
+
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", pipeline.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
