@@ -53,7 +53,11 @@ def parse_messages(records: DataFrame) -> DataFrame:
     decoding: no trimming, case or Unicode change.
     """
     text = F.col("value").cast("string")
-    parsed = records.withColumn("_x", F.from_xml(text, XML_SCHEMA, XML_OPTIONS))
+    # Parse inside a one-element explode. A plain projection would let
+    # Catalyst push later filters on validity below it and inline the parse
+    # into every field reference, parsing each document many times; the
+    # generator is a barrier, so every row is parsed exactly once.
+    parsed = records.select("*", F.explode(F.array(F.from_xml(text, XML_SCHEMA, XML_OPTIONS))).alias("_x"))
     x = F.col("_x")
     num = x["num"]
     reason = (

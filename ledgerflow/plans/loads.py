@@ -33,15 +33,17 @@ def seed_versioned_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_values(spark.read.parquet(log_path))
 
 
-def load_positions(log: DataFrame) -> DataFrame:
+def load_positions(log: DataFrame, *, one_per_write: bool = True) -> DataFrame:
     """Positions to load, one per distinct write (``seq``).
 
     Taken from writes that set accountKey and balance and whose key starts
     with ``accountKey_``; ``date`` is the key text after that prefix up to
-    the next ``_``.
+    the next ``_``. Replayed writes are exact copies, so callers that group
+    or de-duplicate afterwards pass ``one_per_write=False`` and save a
+    shuffle of the whole log.
     """
     rest = F.expr("substr(row_key, length(accountKey) + 2)")
-    return (
+    positions = (
         log.where(
             F.col("accountKey").isNotNull()
             & F.col("balance").isNotNull()
@@ -54,8 +56,8 @@ def load_positions(log: DataFrame) -> DataFrame:
             "balance",
             "units",
         )
-        .dropDuplicates(["seq"])
     )
+    return positions.dropDuplicates(["seq"]) if one_per_write else positions
 
 
 def bulk_load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +80,9 @@ def bulk_load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def hashed_positions(log: DataFrame) -> DataFrame:
+def hashed_positions(log: DataFrame, *, one_per_write: bool = True) -> DataFrame:
     """Load positions keyed by ``MD5(account)_account_date``."""
-    return load_positions(log).withColumn("row_key", keys.hashed_key("acctKey", "date"))
+    return load_positions(log, one_per_write=one_per_write).withColumn("row_key", keys.hashed_key("acctKey", "date"))
 
 
 def load_positions_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = f"{run_dir(spark, 'layout_key_ranges')}/ranges"
     rows = (
-        hashed_positions(read_log(spark, data_dir))
+        hashed_positions(read_log(spark, data_dir), one_per_write=False)
         .select("row_key")
         .distinct()
         .withColumn("range_id", keys.range_id("row_key"))
@@ -124,7 +126,7 @@ def hashed_key_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     large share of the keys is summed per task before any shuffle.
     """
     manifest = (
-        hashed_positions(read_log(spark, data_dir))
+        hashed_positions(read_log(spark, data_dir), one_per_write=False)
         .select(F.col("acctKey").alias("accountKey"), "row_key")
         .distinct()
     )
@@ -176,7 +178,7 @@ def lookup_hashed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     with every key.
     """
     stored = (
-        hashed_positions(read_log(spark, data_dir))
+        hashed_positions(read_log(spark, data_dir), one_per_write=False)
         .groupBy(F.col("row_key").alias("hashed_key"))
         .agg(F.max_by(F.struct("acctKey", "balance", "units"), F.col("seq")).alias("_p"))
         .select("hashed_key", "_p.balance", "_p.units", F.substring("hashed_key", 1, 32).alias("_hash"))
