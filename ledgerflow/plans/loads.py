@@ -103,12 +103,14 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     over as many tasks as the data needs rather than one task per range.
     """
     table = f"{run_dir(spark, 'layout_key_ranges')}/ranges"
+    # Range partitioning already clusters equal keys, so the de-duplication
+    # after it runs inside each task without a second shuffle.
     rows = (
         hashed_positions(read_log(spark, data_dir), one_per_write=False)
         .select("row_key")
+        .repartitionByRange(F.col("row_key"))
         .distinct()
         .withColumn("range_id", keys.range_id("row_key"))
-        .repartitionByRange(F.col("row_key"))
         .sortWithinPartitions("range_id", "row_key")
     )
     rows.write.partitionBy("range_id").parquet(table)
