@@ -16,7 +16,8 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or, failing
+    that, the checkpoint folder set on the SparkContext).
 
     Raises when the setting is missing: writing job output to a folder only
     one machine sees would lose it when that machine goes away.
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not base:
         base = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder all executors share"
@@ -31,6 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    try:
+        shared_dir(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"

@@ -13,6 +13,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerflow.workspace import has_shared_dir
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -24,17 +26,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("ledgerflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not has_shared_dir(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
