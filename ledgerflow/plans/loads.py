@@ -117,8 +117,21 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("row_key", F.col("range_id").cast("int"))
 
 
-def _all_ranges(spark: SparkSession) -> DataFrame:
-    return spark.range(keys.RANGE_COUNT).select(F.col("id").cast("int").alias("range_id"))
+def _every_range(per_range: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """Counts for every range id, zero where a range holds no rows.
+
+    A row of zeros per range is added to the partial counts and everything
+    is summed once; this is cheaper than an outer join with the range list.
+    """
+    zeros = per_range.sparkSession.range(keys.RANGE_COUNT).select(
+        F.col("id").cast("int").alias("range_id"), *[F.lit(0).cast("long").alias(c) for c in counts]
+    )
+    return (
+        per_range.select(F.col("range_id").cast("int").alias("range_id"), *[F.col(c).cast("long") for c in counts])
+        .unionByName(zeros)
+        .groupBy("range_id")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    )
 
 
 def hashed_key_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +151,7 @@ def hashed_key_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_range = per_account.groupBy("range_id").agg(
         F.sum("keys").alias("keys"), F.count(F.lit(1)).alias("accounts")
     )
-    return (
-        _all_ranges(spark)
-        .join(per_range, "range_id", "left")
-        .select(
-            "range_id",
-            F.coalesce("keys", F.lit(0)).cast("long").alias("keys"),
-            F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
-        )
-    )
+    return _every_range(per_range, ("keys", "accounts"))
 
 
 def scan_key_ranges(
@@ -160,15 +165,7 @@ def scan_key_ranges(
     per_range = current.groupBy(keys.range_id("row_key").alias("range_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(passes).alias("matches")
     )
-    return (
-        _all_ranges(spark)
-        .join(per_range, "range_id", "left")
-        .select(
-            "range_id",
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
-        )
-    )
+    return _every_range(per_range, ("rows", "matches"))
 
 
 def lookup_hashed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
