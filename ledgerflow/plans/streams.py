@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.messages import message_positions, parse_messages
 from ledgerflow.plans.messages import ACCOUNT_TOPIC, MESSAGE_TABLE
 from ledgerflow.plans.positions import busiest_account, read_log
-from ledgerflow.streaming.pipeline import PositionStream, run_position_stream
+from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream, records_as_text, table_file_glob, topic_records
 from ledgerflow.workspace import run_dir
 
@@ -47,7 +47,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _to_files(stream, run_dir(spark, "stream_positions"))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, job: str, gate_prefix: str | None = None) -> PositionStream:
+def run_message_stream(spark: SparkSession, data_dir: str, job: str, gate_prefix: str | None = None) -> PositionStream:
     """Run the message pipeline over the whole topic, with the position
     table seeded from the change log for the gate."""
     pipeline = PositionStream(run_dir(spark, job), ACCOUNT_TOPIC, gate_prefix)
@@ -57,21 +57,21 @@ def run_pipeline(spark: SparkSession, data_dir: str, job: str, gate_prefix: str
 
 def stream_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position table fed by the message stream: newest balance per key."""
-    return run_pipeline(spark, data_dir, "stream_account_positions").positions(spark)
+    return run_message_stream(spark, data_dir, "stream_account_positions").positions(spark)
 
 
 def stream_position_snapshot(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """Serving snapshot fed by the stream behind the existence gate
     (default prefix: the busiest account of the change log)."""
     prefix = busiest_account(read_log(spark, data_dir)) if prefix is None else prefix
-    return run_pipeline(spark, data_dir, "stream_position_snapshot", prefix).snapshot(spark)
+    return run_message_stream(spark, data_dir, "stream_position_snapshot", prefix).snapshot(spark)
 
 
 def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the stream quarantined instead of stopping."""
-    return run_pipeline(spark, data_dir, "stream_message_rejects").rejects(spark)
+    return run_message_stream(spark, data_dir, "stream_message_rejects").rejects(spark)
 
 
 def stream_offsets_committed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stream has processed each topic partition."""
-    return run_pipeline(spark, data_dir, "stream_offsets_committed").offsets(spark)
+    return run_message_stream(spark, data_dir, "stream_offsets_committed").offsets(spark)

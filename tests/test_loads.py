@@ -48,3 +48,45 @@ def test_layout_is_partitioned_by_range(spark, small):
     files = out.inputFiles()
     assert files and all("/range_id=" in f for f in files)
     assert glob.os.path.exists(files[0].replace("file:", ""))
+
+
+def test_null_key_part_is_an_error(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.keys import composite_key
+
+    df = spark.createDataFrame([("1", None)], "a string, d string")
+    with pytest.raises(PySparkException):
+        df.select(composite_key(F.col("a"), F.col("d"))).collect()
+
+
+def test_key_layouts():
+    import duckdb  # only to confirm the patterns agree on a few hand-made keys
+
+    from ledgerflow.plans.keys import VALIDATE_KEY_LAYOUT_SQL
+
+    sql = VALIDATE_KEY_LAYOUT_SQL.replace("FROM position_writes", "FROM keys")
+    con = duckdb.connect()
+    con.execute(
+        "CREATE TABLE keys AS SELECT * FROM (VALUES ('123_01-Jan-18'), ('123_INS4_01-Jan-18_-77'),"
+        " ('123-01-Jan-18'), ('123_01-JAN-18'), (' 123_01-Jan-18'), ('123_01-Jan-18\n')) t(row_key)"
+    )
+    got = {r[0]: r[1] for r in con.execute(sql).fetchall()}
+    assert got["123_01-Jan-18"] == "plain"
+    assert got["123_INS4_01-Jan-18_-77"] == "salted"
+    assert got["123-01-Jan-18"] == "dash"
+    assert got["123_01-JAN-18"] == got[" 123_01-Jan-18"] == got["123_01-Jan-18\n"] == "invalid"
+
+
+def test_key_layouts_in_spark(spark):
+    from ledgerflow.functions.keys import key_account, key_date, key_layout
+
+    rows = ["123_01-Jan-18", "123_INS4_01-Jan-18_-77", "123-01-Jan-18", "123_01-JAN-18", " 123_01-Jan-18", "123_01-Jan-18\n"]
+    df = spark.createDataFrame([(r,) for r in rows], "row_key string")
+    got = {r[0]: tuple(r[1:]) for r in df.select("row_key", key_layout("row_key"), key_account("row_key"), key_date("row_key")).collect()}
+    assert got["123_01-Jan-18"] == ("plain", "123", "01-Jan-18")
+    assert got["123_INS4_01-Jan-18_-77"] == ("salted", "123_INS4", "01-Jan-18")
+    assert got["123-01-Jan-18"] == ("dash", "123", "01-Jan-18")
+    for bad in rows[3:]:
+        assert got[bad] == ("invalid", None, None)

@@ -17,7 +17,7 @@ import pytest
 
 from ledgerflow.plans import messages as M
 from ledgerflow.plans import streams as S
-from ledgerflow.streaming.pipeline import PositionStream, run_position_stream
+from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream
 from tests.compare import spark_rows
 from tests.test_messages import distinct_records, reference_parse

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import versions
 from tests.compare import spark_rows
 
+# Logs below are generated for the test: keys, versions and values are made up.
 SCHEMA = "row_key string, version long, seq long, accountKey string, balance string, units string"
 COLS = ("accountKey", "balance", "units")
 
