@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.ranking import number_rows
 from ledgerflow.operators.versions import KEY, VALUE_COLUMNS, as_positions, latest_values
 
 
@@ -95,41 +96,12 @@ def scan_key_ordered(
     """Rows in ascending byte order of the key, numbered 1, 2, ... as ``ordinal``.
 
     String order in Spark is the unsigned order of UTF-8 bytes, which is the
-    order a key-sorted store returns. Numbering is distributed: the rows are
-    range-partitioned and sorted by key, each row takes its position inside
-    its partition, and that numbered table is written once to ``work_path``
-    so both passes below see the same partitions. A table with one row per
-    partition then gives each partition its starting offset. No step moves
-    all rows through one task.
+    order a key-sorted store returns. The numbering is distributed (see
+    :func:`ledgerflow.operators.ranking.number_rows`); no step moves all
+    rows through one task.
     """
-    numbered = (
-        current.select(key, *columns)
-        .repartitionByRange(F.col(key).asc())
-        .sortWithinPartitions(F.col(key).asc())
-        .withColumn("_id", F.monotonically_increasing_id())
-        .select(
-            F.shiftright("_id", 33).alias("_part"),
-            F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
-            key,
-            *columns,
-        )
-    )
-    numbered.write.parquet(work_path)
-    numbered = current.sparkSession.read.parquet(work_path)
-    # One row per partition: a size bounded by the partition count, never by
-    # the data, so it is safe to sort in one task and broadcast.
-    offsets = (
-        numbered.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    )
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long").alias("ordinal"), key, *columns
-    )
+    numbered = number_rows(current.select(key, *columns), [F.col(key).asc()], work_path, name="ordinal")
+    return numbered.select("ordinal", key, *columns)
 
 
 def account_positions(

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.ranking import number_rows
 from ledgerflow.operators.sets import keyed_differences, rows_differ
 
 KEY = "row_key"
@@ -115,22 +116,38 @@ def version_history(
     columns: Sequence[str] = VALUE_COLUMNS,
     *,
     key: str = KEY,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Up to ``n`` newest versions of every cell, ranked 1, 2, ... newest first.
 
-    ``n=None`` keeps every version. Exact replays of a write share
-    ``(version, seq)``, so ``dense_rank`` gives them one rank and the copy
-    is dropped by comparing with the previous row of the same window; this
-    avoids a separate de-duplication shuffle. A rank filter lets Spark cut
-    each group to ``n`` rows before the shuffle.
+    With a cap, a ranking window does the work and Spark applies a partial
+    group limit before the shuffle, so no task receives more than ``n`` rows
+    per cell from each map task. Exact replays of a write share
+    ``(version, seq)``: ``dense_rank`` gives them one rank and the copy is
+    dropped by comparing with the previous row of the same window.
+
+    ``n=None`` keeps every version. A cell written very often would then be
+    one huge window group, so replays are removed first and the ranks come
+    from distributed numbering (written under ``work_path``), which spreads
+    a large cell over many tasks.
     """
     cells = log_cells(log, columns, key=key)
+    if n is None:
+        if work_path is None:
+            raise ValueError("work_path is required to rank every version")
+        distinct_cells = cells.dropDuplicates([key, "qualifier", "seq"])
+        ranked = number_rows(
+            distinct_cells,
+            [F.col("version").desc(), F.col("seq").desc()],
+            work_path,
+            group=(key, "qualifier"),
+            name="rank",
+        )
+        return ranked.select(key, "qualifier", F.col("rank").cast("int").alias("rank"), "version", "seq", "value")
+    if n < 1:
+        raise ValueError("n must be at least 1")
     w = Window.partitionBy(key, "qualifier").orderBy(F.col("version").desc(), F.col("seq").desc())
-    ranked = cells.withColumn("rank", F.dense_rank().over(w))
-    if n is not None:
-        if n < 1:
-            raise ValueError("n must be at least 1")
-        ranked = ranked.where(F.col("rank") <= F.lit(n))
+    ranked = cells.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= F.lit(n))
     return (
         ranked.withColumn("_prev_seq", F.lag("seq").over(w))
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))

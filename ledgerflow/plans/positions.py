@@ -151,8 +151,10 @@ def latest_version_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, data_dir: str, n: int | None = 10) -> DataFrame:
-    """Up to ``n`` newest versions of every cell, newest first."""
-    return versions.version_history(read_log(spark, data_dir), n)
+    """Up to ``n`` newest versions of every cell, newest first (every
+    version when ``n`` is None)."""
+    work = f"{run_dir(spark, 'version_history')}/ranked"
+    return versions.version_history(read_log(spark, data_dir), n, work_path=work)
 
 
 def positions_as_of_version(spark: SparkSession, data_dir: str, version: int = DEFAULT_AS_OF_VERSION) -> DataFrame:

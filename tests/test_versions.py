@@ -75,3 +75,34 @@ def test_replayed_batch_changes_nothing(spark, small):
     once = set(spark_rows(versions.latest_values(log)))
     replayed = log.unionByName(log.where(F.col("seq") % 3 == 0))
     assert set(spark_rows(versions.latest_values(replayed))) == once
+
+
+def test_every_version_ranked_without_cap(spark, odd):
+    from ledgerflow.workspace import run_dir
+
+    log = spark.read.parquet(f"{odd}/position_writes.parquet")
+    capped = set(spark_rows(versions.version_history(log, 10**9)))
+    uncapped = set(spark_rows(versions.version_history(log, None, work_path=f"{run_dir(spark, 't')}/r")))
+    assert uncapped == capped
+
+
+def test_one_hot_cell_is_numbered_across_tasks(spark):
+    from ledgerflow.workspace import run_dir
+
+    # A made-up log where one key holds most writes.
+    rows = [("hot", i, i, "a", None, None) for i in range(3000)] + [("cold", i, i, "b", None, None) for i in range(40)]
+    log = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    work = f"{run_dir(spark, 'hot-cell')}/ranked"
+    # Keep the range partitions apart: at this size adaptive execution would
+    # otherwise merge them into one, which large inputs never are.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = versions.version_history(log, None, work_path=work)
+        got = {(r.row_key, r.version): r.rank for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == 3040
+    assert got[("hot", 2999)] == 1 and got[("hot", 0)] == 3000 and got[("cold", 0)] == 40
+    assert sorted(v for (k, _), v in got.items() if k == "hot") == list(range(1, 3001))
+    spread = spark.read.parquet(work).where("row_key = 'hot'").select("_part").distinct().count()
+    assert spread > 1
