@@ -34,9 +34,11 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Root element check: after an optional XML declaration, comments and
-# whitespace, the first element must be <account>.
-ROOT_PATTERN = r"\A(?:\s|<\?xml[^>]*\?>|<!--(?:[^-]|-[^-])*-->)*<account[\s/>]"
+# Root element check: after an optional XML declaration, document type,
+# comments and whitespace, the first element must be <account>.
+ROOT_PATTERN = (
+    r"\A(?:\s|<\?xml[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)*<account[\s/>]"
+)
 NUM_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Reasons a message is rejected, in the order they are checked.
@@ -50,7 +52,8 @@ def parse_messages(records: DataFrame) -> DataFrame:
     typed fields ``num`` (INT, 0 when absent), ``accountKey``, ``amount``,
     ``accountType``, ``date`` and ``time``, which are NULL for invalid
     messages. Element text is kept exactly as written after entity
-    decoding: no trimming, case or Unicode change.
+    decoding: no trimming, case or Unicode change. An element given twice
+    takes its last value, as fields assigned in document order do.
     """
     text = F.col("value").cast("string")
     # Parse inside a one-element explode. A plain projection would let

@@ -30,7 +30,7 @@ def reference_parse(value: bytes | None) -> dict | None:
         return None
     found = {}
     for child in root:
-        if child.tag in FIELDS and child.tag not in found:
+        if child.tag in FIELDS:
             found[child.tag] = child.text or ""
     if any(f not in found for f in ("accountKey", "amount", "date")):
         return None
