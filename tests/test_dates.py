@@ -1,4 +1,4 @@
-"""Date chunks against a step-by-step reference, on the tables and on
+"""Date chunks against a step-by-step computation, on the tables and on
 generated ranges."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
 
 
-def reference_chunks(start, end, step, unit):
+def stepwise_chunks(start, end, step, unit):
     """Adds one step at a time from each chunk's end."""
     advance = (lambda d: d + dt.timedelta(days=step)) if unit == "DAYS" else (lambda d: add_months(d, step))
     out, lo, hi = [], start, advance(start)
@@ -42,13 +42,13 @@ def expected(rows):
             continue
         if r["unit"] not in ("DAYS", "MONTHS"):
             continue
-        for i, (a, b) in enumerate(reference_chunks(r["startDate"], r["endDate"], r["step"], r["unit"]), 1):
+        for i, (a, b) in enumerate(stepwise_chunks(r["startDate"], r["endDate"], r["step"], r["unit"]), 1):
             want.append((r["range_id"], i, a, b))
     return want
 
 
 @pytest.mark.parametrize("folder", ["odd", "medium"])
-def test_split_matches_reference(spark, request, folder):
+def test_split_matches_stepwise_chunks(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = pq.read_table(os.path.join(data_dir, "date_ranges.parquet")).to_pylist()
     got = spark_rows(P.split_date_ranges(spark, data_dir))

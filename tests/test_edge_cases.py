@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.messages import parse_messages
 from ledgerflow.operators import lookups, scans, versions
 from tests.compare import spark_rows
-from tests.test_messages import FIELDS, reference_parse
+from tests.test_messages import FIELDS, python_parse
 
 BODY = "<accountKey>42</accountKey><amount>1.50</amount><date>07-Mar-16</date>"
 
@@ -47,12 +47,12 @@ def records(spark, values):
     return spark.createDataFrame(rows, schema)
 
 
-def test_hand_made_messages_match_the_reference_parser(spark):
+def test_hand_made_messages_match_the_python_parser(spark):
     values = [bytearray(d.encode("utf-8")) for d in DOCUMENTS] + [bytearray(b"<account>\xff</account>"), None]
     got = {r.offset: r for r in parse_messages(records(spark, values)).collect()}
     mismatches = []
     for i, v in enumerate(values):
-        want = reference_parse(None if v is None else bytes(v))
+        want = python_parse(None if v is None else bytes(v))
         row = got[i]
         if (want is not None) != row.valid:
             mismatches.append((i, "valid", want, row.valid))

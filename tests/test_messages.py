@@ -1,4 +1,4 @@
-"""Message jobs against a brute-force reference written with Python's own
+"""Message jobs against a brute-force parse written with Python's own
 XML parser over the same records."""
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tests.compare import spark_rows
 FIELDS = ("num", "accountKey", "amount", "accountType", "date", "time")
 
 
-def reference_parse(value: bytes | None) -> dict | None:
+def python_parse(value: bytes | None) -> dict | None:
     """Parsed fields of a valid message, or None when it must be rejected."""
     if value is None:
         return None
@@ -62,7 +62,7 @@ def folder(request):
 def test_parse_account_xml(spark, folder):
     want = []
     for r in distinct_records(folder):
-        p = reference_parse(r["value"])
+        p = python_parse(r["value"])
         fields = tuple(p.get(f) if p else None for f in FIELDS)
         want.append((r["topic"], r["partition"], r["offset"], p is not None, *fields))
     got = spark_rows(M.parse_account_xml(spark, folder))
@@ -73,7 +73,7 @@ def test_rejects_are_the_invalid_messages(spark, folder):
     want = {
         (r["topic"], r["partition"], r["offset"], r["value"])
         for r in distinct_records(folder)
-        if reference_parse(r["value"]) is None
+        if python_parse(r["value"]) is None
     }
     got = M.message_rejects(spark, folder).collect()
     assert {(r.topic, r.partition, r.offset, r.value) for r in got} == want
@@ -90,7 +90,7 @@ def test_dedupe_replayed_messages(spark, folder):
 def test_keys_of_valid_messages(spark, folder):
     want_comp, want_hash = set(), set()
     for r in distinct_records(folder):
-        p = reference_parse(r["value"])
+        p = python_parse(r["value"])
         if p:
             coord = (r["topic"], r["partition"], r["offset"])
             a, d = p["accountKey"], p["date"]
@@ -102,7 +102,7 @@ def test_keys_of_valid_messages(spark, folder):
 
 
 def test_gate_on_existing(spark, folder):
-    valid = [r for r in distinct_records(folder) if reference_parse(r["value"])]
+    valid = [r for r in distinct_records(folder) if python_parse(r["value"])]
     open_gate = M.gate_on_existing(spark, folder)
     assert open_gate.count() == len(valid)
     closed = M.gate_on_existing(spark, folder, prefix="no such account")
@@ -127,7 +127,7 @@ def test_upsert_balances(spark, folder):
         for c in ("accountKey", "balance", "units"):
             offer(w["row_key"], c, (w["version"], 0, w["seq"], 0), w[c])
     for r in distinct_records(folder):
-        p = reference_parse(r["value"])
+        p = python_parse(r["value"])
         if p:
             key = f"{p['accountKey']}_{p['date']}"
             keys.add(key)

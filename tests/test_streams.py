@@ -20,7 +20,7 @@ from ledgerflow.plans import streams as S
 from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream
 from tests.compare import spark_rows
-from tests.test_messages import distinct_records, reference_parse
+from tests.test_messages import distinct_records, python_parse
 
 
 @pytest.fixture(scope="module", params=["odd", "medium"])
@@ -39,7 +39,7 @@ def utc(ts: dt.datetime) -> dt.datetime:
 def expected_positions(data_dir):
     best = {}
     for r in distinct_records(data_dir):
-        p = reference_parse(r["value"])
+        p = python_parse(r["value"])
         if p:
             key = f"{p['accountKey']}_{p['date']}"
             order = (r["timestamp"], r["partition"], r["offset"])
@@ -72,7 +72,7 @@ def test_stream_positions(spark, folder):
     want = []
     for r in all_records(folder):
         if r["topic"] == "ledger.accounts":
-            p = reference_parse(r["value"])
+            p = python_parse(r["value"])
             if p:
                 want.append((p["num"], p["accountKey"], p["amount"], p["date"], ""))
     assert sorted(spark_rows(S.stream_positions(spark, folder))) == sorted(want)

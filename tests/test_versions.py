@@ -1,4 +1,4 @@
-"""Version resolution against a brute-force reference on generated logs:
+"""Version resolution against a brute-force resolution on generated logs:
 out-of-order versions, ties broken by seq, partial writes, exact replays and
 signed extreme versions."""
 
