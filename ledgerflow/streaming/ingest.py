@@ -21,7 +21,7 @@ result equals one batch run over the whole topic.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +44,19 @@ LOG_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass
 class PositionStream:
-    """Folders of one pipeline: its checkpoint and its output logs."""
+    """Folders of one pipeline: its checkpoint and its output logs.
+
+    The object also remembers, for the run in progress, what the existence
+    gate has seen (see :meth:`_gate_open`); a new object starts afresh.
+    """
 
     root: str
     topic: str = "ledger.accounts"
     gate_prefix: str | None = None
+    _gate_seen_open: bool = field(default=False, init=False, repr=False, compare=False)
+    _log_checked: bool = field(default=False, init=False, repr=False, compare=False)
 
     @property
     def checkpoint(self) -> str:
@@ -110,6 +116,11 @@ class PositionStream:
 
     # Writing one micro-batch -------------------------------------------
 
+    def begin_run(self) -> None:
+        """Forget what the gate saw: a new run may seed a different table."""
+        self._gate_seen_open = False
+        self._log_checked = False
+
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
         spark = batch.sparkSession
         records = distinct_records(topic_records(batch, self.topic))
@@ -143,20 +154,34 @@ class PositionStream:
                 "partition",
                 "offset",
             )
-            if not self._gate_open(spark, position_table):
+            if not self._gate_open(spark, position_table, batch_id):
                 puts = puts.where(F.lit(False))
             puts.write.mode("overwrite").parquet(self.batch_path("snapshot_puts", batch_id))
         finally:
             parsed.unpersist()
 
-    def _gate_open(self, spark: SparkSession, position_table: DataFrame | None) -> bool:
+    def _gate_open(self, spark: SparkSession, position_table: DataFrame | None, batch_id: int) -> bool:
         """The gate checks the position table: the seeded rows, then the
-        keys the stream has upserted so far (this batch included)."""
-        if self.gate_prefix is None:
+        keys the stream has upserted so far (this batch included).
+
+        Keys are only ever added to the table, so an open gate stays open.
+        The seeded table and the batches written before this run started
+        are checked once, at the first batch; later batches check only the
+        updates they wrote themselves, so the check does not grow with the
+        number of batches the stream has run.
+        """
+        prefix = self.gate_prefix
+        if prefix is None or self._gate_seen_open:
             return True
-        if position_table is not None and gate_open(position_table, self.gate_prefix):
-            return True
-        return gate_open(self._read(spark, "position_updates"), self.gate_prefix)
+        if self._log_checked:
+            opened = gate_open(spark.read.parquet(self.batch_path("position_updates", batch_id)), prefix)
+        else:
+            opened = (position_table is not None and gate_open(position_table, prefix)) or gate_open(
+                self._read(spark, "position_updates"), prefix
+            )
+            self._log_checked = True
+        self._gate_seen_open = opened
+        return opened
 
 
 def run_position_stream(
@@ -177,6 +202,8 @@ def run_position_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         pipeline.process_batch(batch, batch_id, position_table)
 
+    pipeline.begin_run()
+
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", pipeline.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()

@@ -5,6 +5,12 @@ bytes, ``topic``, ``partition``, ``offset``, ``timestamp`` and
 ``timestampType``. In production the stream comes from the broker; files
 of records with the same columns (for example a topic export) stream
 through Spark's file source with identical downstream code.
+
+Both sources bound the size of a micro-batch. A pipeline that starts on a
+large backlog (a new deployment, or a restart after a long outage) then
+works through it in a series of batches of predictable size instead of
+one batch holding the whole topic, which each batch caches while it
+writes its outputs.
 """
 
 from __future__ import annotations
@@ -26,26 +32,48 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def broker_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Subscribe to ``topic`` from the earliest offset (needs Spark's Kafka
+# Upper bounds of one micro-batch: records taken from the broker, or bytes
+# of record files. Either keeps a batch to a few tens of GiB of messages.
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+MAX_BYTES_PER_TRIGGER = 16 * 1024**3
+
+
+def broker_stream(
+    spark: SparkSession, servers: str, topic: str, *, max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER
+) -> DataFrame:
+    """Subscribe to ``topic`` from the earliest offset, at most
+    ``max_offsets_per_trigger`` records per micro-batch (needs Spark's Kafka
     connector on the classpath)."""
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .load()
     )
 
 
-def record_file_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+def record_file_stream(
+    spark: SparkSession,
+    path: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Stream Parquet files of broker records found at ``path`` (a folder or
     a glob). Every file present when the query first starts is read, which
     is the earliest offset of this source; files added later arrive in later
-    batches."""
+    batches.
+
+    A micro-batch takes files up to ``max_bytes_per_trigger`` bytes (at
+    least one file), or exactly ``max_files_per_trigger`` files when that is
+    given instead."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

@@ -137,3 +137,56 @@ def test_many_batches_and_restart_equal_one_run(spark, odd):
 
     assert set(spark_rows(pipeline.positions(spark))) == one_run
     assert set(spark_rows(pipeline.rejects(spark))) == set(spark_rows(M.message_rejects(spark, odd)))
+
+
+def _message(account: str, amount: str) -> bytes:
+    return (
+        f"<account><num>1</num><accountKey>{account}</accountKey>"
+        f"<amount>{amount}</amount><date>07-Mar-16</date></account>"
+    ).encode()
+
+
+def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
+    # Accounts and amounts made up for the test. Account 777 is absent from
+    # the seeded table and first arrives in the second file.
+    schema = pa.schema(
+        [
+            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+            ("partition", pa.int32()), ("offset", pa.int64()),
+            ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+        ]
+    )
+    files = [[("100", "1.00")], [("777", "2.00"), ("200", "3.00")], [("300", "4.00")]]
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    offset = 0
+    for i, messages in enumerate(files):
+        rows = []
+        for account, amount in messages:
+            rows.append({
+                "key": None, "value": _message(account, amount), "topic": "ledger.accounts",
+                "partition": 0, "offset": offset, "timestamp": start + dt.timedelta(minutes=offset),
+                "timestampType": 0,
+            })
+            offset += 1
+        path = os.path.join(staging, f"records-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
+
+    seeded = spark.createDataFrame([("555_07-Mar-16",)], "row_key string")
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), gate_prefix="777")
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline, position_table=seeded)
+    assert len(os.listdir(pipeline.log_path("snapshot_puts"))) == 3
+    got = {r["id"] for r in pipeline.snapshot(spark).collect()}
+    assert got == {"777_07-Mar-16", "200_07-Mar-16", "300_07-Mar-16"}
+
+    # A new run over the same folders checks every batch written before it.
+    resumed = PositionStream(pipeline.root, gate_prefix="777")
+    late = [{
+        "key": None, "value": _message("400", "5.00"), "topic": "ledger.accounts", "partition": 0,
+        "offset": offset, "timestamp": start + dt.timedelta(minutes=offset), "timestampType": 0,
+    }]
+    pq.write_table(pa.Table.from_pylist(late, schema=schema), os.path.join(staging, "records-3.parquet"))
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), resumed, position_table=seeded)
+    got = {r["id"] for r in resumed.snapshot(spark).collect()}
+    assert got == {"777_07-Mar-16", "200_07-Mar-16", "300_07-Mar-16", "400_07-Mar-16"}
