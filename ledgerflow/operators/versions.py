@@ -216,3 +216,50 @@ def snapshot_mismatch(log: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, *,
     return both.where(rows_differ(cur, snap)).select(
         key, *cur, *[s.alias("snapshot_" + c) for s, c in zip(snap, columns, strict=True)]
     )
+
+
+_WRITE_MARKER = ""  # qualifier of the pseudo-cell that stands for a whole write
+
+
+def retain_versions(
+    log: DataFrame,
+    n: int,
+    columns: Sequence[str] = VALUE_COLUMNS,
+    *,
+    key: str = KEY,
+) -> DataFrame:
+    """The log compacted to the ``n`` newest versions of every cell.
+
+    A wide-column store declares how many versions of a cell it keeps and
+    drops older ones when it compacts; this applies that retention to the
+    change log. A write survives with the values it set that are among the
+    ``n`` newest of their column for the key; a write left with none is
+    removed, except each key's newest write, which is kept whole so the
+    key, its serving snapshot and its stamps stay. Exact replays of a write
+    collapse to one row. The current table, the snapshot and the ``n``
+    newest versions of every cell are the same before and after.
+
+    Each write is unpivoted into its cells plus one marker cell, ranked per
+    (key, column) with a window whose filter Spark applies partially before
+    the shuffle, so a key written very often sends at most ``n`` cells per
+    column and map task. A second aggregation reassembles the writes from
+    the retained cells only.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    value_cells = [F.struct(F.lit(c).alias("q"), F.col(c).alias("v")) for c in columns]
+    marker = F.struct(F.lit(_WRITE_MARKER).alias("q"), F.lit(None).cast("string").alias("v"))
+    cells = (
+        log.select(key, "version", "seq", F.explode(F.array(*value_cells, marker)).alias("_c"))
+        .select(key, "version", "seq", F.col("_c.q").alias("q"), F.col("_c.v").alias("v"))
+        .where(F.col("v").isNotNull() | (F.col("q") == F.lit(_WRITE_MARKER)))
+    )
+    w = Window.partitionBy(key, "q").orderBy(F.col("version").desc(), F.col("seq").desc())
+    kept = (
+        cells.withColumn("_rank", F.dense_rank().over(w))
+        .where(F.col("_rank") <= F.lit(n))
+        .where((F.col("q") != F.lit(_WRITE_MARKER)) | (F.col("_rank") == F.lit(1)))
+    )
+    return kept.groupBy(key, "version", "seq").agg(
+        *[F.max(F.when(F.col("q") == F.lit(c), F.col("v"))).alias(c) for c in columns]
+    )

@@ -27,6 +27,7 @@ CASES = {
     ),
     "snapshot_upsert": (P.snapshot_upsert, P.SNAPSHOT_UPSERT_SQL),
     "snapshot_current_mismatch": (P.snapshot_current_mismatch, P.SNAPSHOT_CURRENT_MISMATCH_SQL),
+    "compact_position_log": (P.compact_position_log, P.COMPACT_POSITION_LOG_SQL),
 }
 
 

@@ -106,3 +106,41 @@ def test_one_hot_cell_is_numbered_across_tasks(spark):
     assert sorted(v for (k, _), v in got.items() if k == "hot") == list(range(1, 3001))
     spread = spark.read.parquet(work).where("row_key = 'hot'").select("_part").distinct().count()
     assert spread > 1
+
+
+def brute_retain(rows, n):
+    writes = set(rows)
+    newest = {}
+    stamps = {}
+    for k, v, s, *vals in writes:
+        newest[k] = max(newest.get(k, (v, s)), (v, s))
+        for c, x in zip(COLS, vals):
+            if x is not None:
+                stamps.setdefault((k, c), set()).add((v, s))
+    top = {kc: set(sorted(vs, reverse=True)[:n]) for kc, vs in stamps.items()}
+    out = set()
+    for k, v, s, *vals in writes:
+        kept = [x if x is not None and (v, s) in top[(k, c)] else None for c, x in zip(COLS, vals)]
+        if any(x is not None for x in kept) or (v, s) == newest[k]:
+            out.add((k, v, s, *kept))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(write, min_size=1, max_size=25), st.lists(st.integers(0, 100), max_size=5), st.integers(1, 3))
+def test_retention_keeps_the_newest_versions(spark, writes, replays, n):
+    rows = build(writes, replays)
+    log = spark.createDataFrame(rows, SCHEMA)
+    assert set(spark_rows(versions.retain_versions(log, n))) == brute_retain(rows, n)
+
+
+def test_retention_leaves_reads_unchanged(spark, odd):
+    log = spark.read.parquet(f"{odd}/position_writes.parquet")
+    compacted = versions.retain_versions(log, 2)
+    assert compacted.count() < log.count()
+    for read in (versions.latest_values, versions.snapshot, versions.latest_version_stamp):
+        assert set(spark_rows(read(compacted))) == set(spark_rows(read(log)))
+    for n in (1, 2):
+        assert set(spark_rows(versions.version_history(compacted, n))) == set(
+            spark_rows(versions.version_history(log, n))
+        )
