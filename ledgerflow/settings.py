@@ -28,6 +28,9 @@ BASE_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.parquet.filterPushdown": "true",
+    # A lookup semi-joins the whole log with the requested keys; a runtime
+    # bloom filter built from the keys prunes log rows before the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
