@@ -7,4 +7,4 @@ scans, key lookups, binary cell exports, XML message streams, Avro
 imports, table reconciliation and date-range chunking.
 """
 
-__all__ = ["operators", "sources", "functions", "plans", "streaming"]
+__all__ = ["operators", "sources", "functions", "plans", "streaming", "settings", "workspace"]
