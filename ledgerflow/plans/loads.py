@@ -117,17 +117,20 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("row_key", F.col("range_id").cast("int"))
 
 
-def _every_range(per_range: DataFrame, counts: tuple[str, ...]) -> DataFrame:
-    """Counts for every range id, zero where a range holds no rows.
-
-    A row of zeros per range is added to the partial counts and everything
-    is summed once; this is cheaper than an outer join with the range list.
+def _every_range(rows: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """Sums of the ``counts`` columns of ``rows`` per ``range_id``, for every
+    range id, zero where a range holds no rows.
+
+    A row of zeros per range is added to the rows and everything is summed
+    in one aggregation, combined in each task before the shuffle, so each
+    task sends at most one row per range; this is cheaper than an outer
+    join with the range list.
     """
-    zeros = per_range.sparkSession.range(keys.RANGE_COUNT).select(
+    zeros = rows.sparkSession.range(keys.RANGE_COUNT).select(
         F.col("id").cast("int").alias("range_id"), *[F.lit(0).cast("long").alias(c) for c in counts]
     )
     return (
-        per_range.select(F.col("range_id").cast("int").alias("range_id"), *[F.col(c).cast("long") for c in counts])
+        rows.select(F.col("range_id").cast("int").alias("range_id"), *[F.col(c).cast("long") for c in counts])
         .unionByName(zeros)
         .groupBy("range_id")
         .agg(*[F.sum(c).alias(c) for c in counts])
@@ -148,10 +151,7 @@ def hashed_key_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_account = manifest.groupBy(keys.range_id("row_key").alias("range_id"), "accountKey").agg(
         F.count(F.lit(1)).alias("keys")
     )
-    per_range = per_account.groupBy("range_id").agg(
-        F.sum("keys").alias("keys"), F.count(F.lit(1)).alias("accounts")
-    )
-    return _every_range(per_range, ("keys", "accounts"))
+    return _every_range(per_account.select("range_id", "keys", F.lit(1).alias("accounts")), ("keys", "accounts"))
 
 
 def scan_key_ranges(
@@ -162,10 +162,12 @@ def scan_key_ranges(
     conditions = {"units": "0"} if conditions is None else conditions
     current = versions.latest_values(read_log(spark, data_dir))
     passes = scans.equality_condition(current, conditions)
-    per_range = current.groupBy(keys.range_id("row_key").alias("range_id")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(passes).alias("matches")
+    per_row = current.select(
+        keys.range_id("row_key").alias("range_id"),
+        F.lit(1).alias("rows"),
+        F.when(passes, 1).otherwise(0).alias("matches"),
     )
-    return _every_range(per_range, ("rows", "matches"))
+    return _every_range(per_row, ("rows", "matches"))
 
 
 def lookup_hashed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
