@@ -17,10 +17,16 @@ checkpoint makes a restarted query resume after the last committed batch.
 Reads resolve the logs: per key, the message with the greatest
 (timestamp, partition, offset) wins, whatever the arrival order, so the
 result equals one batch run over the whole topic.
+
+:meth:`PositionStream.compact` folds committed batches of the position
+updates and snapshot puts into a base table holding the winning message
+per key. Reads then resolve the newest base plus the batches after it, so
+their cost follows the size of the table rather than the stream's history.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -43,6 +49,20 @@ LOG_SCHEMAS = {
     ),
 }
 
+# Logs folded into a base by compaction, with the key each one resolves on.
+COMPACTED_LOGS = (("position_updates", "row_key"), ("snapshot_puts", "id"))
+_COMMIT_SCHEMA = "through bigint, attempt string"
+
+
+def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the whole row of the newest message (greatest
+    timestamp, partition, offset), ordering columns kept."""
+    return (
+        rows.groupBy(key)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), message_order()).alias("_w"))
+        .select("_w.*")
+    )
+
 
 @dataclass
 class PositionStream:
@@ -70,19 +90,94 @@ class PositionStream:
 
     # Reading the resolved tables ---------------------------------------
 
-    def _read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A log, or an empty frame of its schema before the first batch."""
+    def _read(
+        self,
+        spark: SparkSession,
+        name: str,
+        *,
+        after_batch: int | None = None,
+        through_batch: int | None = None,
+    ) -> DataFrame:
+        """A log, optionally only the batches in (``after_batch``,
+        ``through_batch``] (the bounds prune batch folders), or an empty
+        frame of its schema before the first batch."""
         try:
-            return spark.read.parquet(self.log_path(name)).drop("batch")
+            log = spark.read.parquet(self.log_path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             return spark.createDataFrame([], LOG_SCHEMAS[name])
+        if after_batch is not None:
+            log = log.where(F.col("batch") > F.lit(after_batch))
+        if through_batch is not None:
+            log = log.where(F.col("batch") <= F.lit(through_batch))
+        return log.drop("batch")
+
+    # Compaction --------------------------------------------------------
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/base/commits"
+
+    def base_path(self, attempt: str, name: str) -> str:
+        return f"{self.root}/base/data/{attempt}/{name}"
+
+    def latest_base(self, spark: SparkSession) -> tuple[str | None, int | None]:
+        """The newest committed compaction: its attempt folder and the last
+        batch it holds, or ``(None, None)`` before the first one.
+
+        A base counts only once its commit row is written, after its data;
+        a base left behind by a compaction that stopped part way has no
+        commit row and is never read.
+        """
+        try:
+            commits = spark.read.parquet(self.commits_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return None, None
+        row = commits.orderBy(F.col("through").desc(), F.col("attempt").asc()).first()
+        return (None, None) if row is None else (row["attempt"], row["through"])
+
+    def _resolvable(self, spark: SparkSession, name: str) -> DataFrame:
+        """What a read of a compacted log resolves: the newest base plus the
+        batches after it (the whole log before the first compaction)."""
+        attempt, through = self.latest_base(spark)
+        newer = self._read(spark, name, after_batch=through)
+        if attempt is None:
+            return newer
+        return spark.read.parquet(self.base_path(attempt, name)).unionByName(newer)
+
+    def compact(self, spark: SparkSession, through_batch: int) -> bool:
+        """Fold the batches up to ``through_batch``, which must be committed,
+        into new bases of the position updates and snapshot puts.
+
+        Each compaction starts from the newest earlier base and adds only
+        the batches after it, so its cost follows the size of the table.
+        Bases are written to a new attempt folder and then committed with
+        one appended row; nothing is overwritten or deleted, and batch
+        folders stay as they are. Returns False when the newest base
+        already holds ``through_batch``.
+        """
+        attempt, through = self.latest_base(spark)
+        if through is not None and through >= through_batch:
+            return False
+        new_attempt = uuid.uuid4().hex
+        for name, key in COMPACTED_LOGS:
+            rows = self._read(spark, name, after_batch=through, through_batch=through_batch)
+            if attempt is not None:
+                rows = spark.read.parquet(self.base_path(attempt, name)).unionByName(rows)
+            newest_per_key(rows, key).write.parquet(self.base_path(new_attempt, name))
+        commit = spark.createDataFrame([(through_batch, new_attempt)], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        return True
+
+    # Resolved tables ---------------------------------------------------
 
     def positions(self, spark: SparkSession) -> DataFrame:
         """The position table: per row key, the balance of the newest message
         and that message's timestamp."""
-        updates = self._read(spark, "position_updates")
+        updates = self._resolvable(spark, "position_updates")
         return (
             updates.groupBy("row_key")
             .agg(F.max_by(F.struct("balance", "timestamp"), message_order()).alias("_w"))
@@ -91,7 +186,7 @@ class PositionStream:
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Serving snapshot: per id, the newest whole position."""
-        puts = self._read(spark, "snapshot_puts")
+        puts = self._resolvable(spark, "snapshot_puts")
         record = F.struct("num", "acctKey", "balance", "date", "units")
         return (
             puts.groupBy("id")
@@ -177,7 +272,7 @@ class PositionStream:
             opened = gate_open(spark.read.parquet(self.batch_path("position_updates", batch_id)), prefix)
         else:
             opened = (position_table is not None and gate_open(position_table, prefix)) or gate_open(
-                self._read(spark, "position_updates"), prefix
+                self._resolvable(spark, "position_updates"), prefix
             )
             self._log_checked = True
         self._gate_seen_open = opened
@@ -210,3 +305,10 @@ def run_position_stream(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def last_committed_batch(query) -> int | None:
+    """The id of the last batch a stopped query completed, or None when it
+    ran none."""
+    progress = query.lastProgress
+    return None if progress is None else int(progress["batchId"])

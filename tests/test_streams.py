@@ -17,7 +17,7 @@ import pytest
 
 from ledgerflow.plans import messages as M
 from ledgerflow.plans import streams as S
-from ledgerflow.streaming.ingest import PositionStream, run_position_stream
+from ledgerflow.streaming.ingest import PositionStream, last_committed_batch, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream
 from tests.compare import spark_rows
 from tests.test_messages import distinct_records, python_parse
@@ -190,3 +190,49 @@ def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
     run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), resumed, position_table=seeded)
     got = {r["id"] for r in resumed.snapshot(spark).collect()}
     assert got == {"777_07-Mar-16", "200_07-Mar-16", "300_07-Mar-16", "400_07-Mar-16"}
+
+
+def test_compacted_read_equals_reading_every_batch(spark, folder):
+    assert set(spark_rows(S.compact_stream_logs(spark, folder))) == set(
+        spark_rows(S.stream_account_positions(spark, folder))
+    )
+
+
+def test_incremental_compaction_between_runs(spark, odd):
+    schema = pq.read_schema(os.path.join(odd, "account_messages.parquet"))
+    records = sorted(all_records(odd), key=lambda r: (r["timestamp"], r["partition"], r["offset"]))[::-1]
+    one_run = set(spark_rows(S.stream_account_positions(spark, odd)))
+
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(records[: len(records) // 2], staging, 3, schema)
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    query = run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    first_last = last_committed_batch(query)
+    assert first_last is not None and first_last >= 2
+
+    before = (set(spark_rows(pipeline.positions(spark))), set(spark_rows(pipeline.snapshot(spark))))
+    assert pipeline.compact(spark, 1)
+    assert not pipeline.compact(spark, 1)
+    # A compaction that stopped before its commit row leaves data no read may use.
+    junk = spark.createDataFrame(
+        [("junk_key", "junk", dt.datetime(2100, 1, 1), 0, 0)],
+        "row_key string, balance string, timestamp timestamp, partition int, offset bigint",
+    )
+    junk.write.parquet(pipeline.base_path("stopped", "position_updates"))
+    after = (set(spark_rows(pipeline.positions(spark))), set(spark_rows(pipeline.snapshot(spark))))
+    assert after == before
+
+    # The rest of the topic arrives, with replays of records already applied.
+    more = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(records[len(records) // 2 :] + records[:50], more, 2, schema)
+    for name in os.listdir(more):
+        os.replace(os.path.join(more, name), os.path.join(staging, "late-" + name))
+    query = run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    last = last_committed_batch(query)
+    assert last == first_last + 2
+    uncompacted = set(spark_rows(pipeline.snapshot(spark)))
+    assert set(spark_rows(pipeline.positions(spark))) == one_run
+    assert pipeline.compact(spark, last)
+    assert pipeline.latest_base(spark)[1] == last
+    assert set(spark_rows(pipeline.positions(spark))) == one_run
+    assert set(spark_rows(pipeline.snapshot(spark))) == uncompacted
