@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerflow.operators import versions
 from ledgerflow.plans import cells, dates, extracts, keys, loads, messages, positions
 
 
@@ -58,3 +59,10 @@ JOBS = [
 def test_no_python_per_row(spark, small, job):
     plan = plan_text(job(spark, small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_rankings_are_trimmed_before_the_shuffle(spark, small):
+    # A partial WindowGroupLimit below the exchange caps what a hot key sends.
+    for df in (positions.version_history(spark, small), versions.retain_versions(positions.read_log(spark, small), 3)):
+        plan = plan_text(df)
+        assert plan.count("WindowGroupLimit") == 2

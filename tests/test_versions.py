@@ -144,3 +144,15 @@ def test_retention_leaves_reads_unchanged(spark, odd):
         assert set(spark_rows(versions.version_history(compacted, n))) == set(
             spark_rows(versions.version_history(log, n))
         )
+
+
+def test_hot_key_keeps_only_its_newest_versions(spark):
+    # A made-up log where one key holds most writes.
+    rows = [("hot", i, i, "a", str(i), None) for i in range(3000)] + [("cold", 1, 5000, "b", None, "0")]
+    log = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    got = sorted(spark_rows(versions.retain_versions(log, 2)))
+    assert got == [
+        ("cold", 1, 5000, "b", None, "0"),
+        ("hot", 2998, 2998, "a", "2998", None),
+        ("hot", 2999, 2999, "a", "2999", None),
+    ]
