@@ -57,21 +57,20 @@ def assemble_cells(
     )
 
 
-def cells_to_rows(
-    cells: DataFrame, schema: T.StructType, *, key: str = "row_key", family: str = FAMILY
-) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and rejects.
+def flag_malformed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Assembled raw rows with ``_bad``: a winning BIGINT cell that is not
+    exactly 8 bytes."""
+    bad = F.lit(False)
+    for f in schema.fields:
+        if isinstance(f.dataType, T.LongType):
+            bad = bad | (F.col(f.name).isNotNull() & (F.length(F.col(f.name)) != 8))
+    return raw.withColumn("_bad", bad)
 
-    A row whose winning BIGINT cell is not exactly 8 bytes is rejected:
-    it goes to the second frame (key, field and raw value) and is left out
-    of the first.
-    """
-    raw = assemble_cells(cells, schema, key=key, family=family)
+
+def split_flagged(flagged: DataFrame, schema: T.StructType, *, key: str = "row_key") -> tuple[DataFrame, DataFrame]:
+    """Typed rows from the rows not flagged, and one reject per malformed
+    BIGINT cell (key, field and raw value) of the flagged ones."""
     long_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.LongType)]
-    bad = F.lit(False)
-    for n in long_fields:
-        bad = bad | (F.col(n).isNotNull() & (F.length(F.col(n)) != 8))
-    flagged = raw.withColumn("_bad", bad)
     rows = flagged.where(~F.col("_bad")).select(
         key, *[decoder_for(f.dataType)(F.col(f.name)).alias(f.name) for f in schema.fields]
     )
@@ -85,3 +84,18 @@ def cells_to_rows(
         ),
     )
     return rows, rejects
+
+
+def cells_to_rows(
+    cells: DataFrame, schema: T.StructType, *, key: str = "row_key", family: str = FAMILY
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejects.
+
+    A row whose winning BIGINT cell is not exactly 8 bytes is rejected:
+    it goes to the second frame (key, field and raw value) and is left out
+    of the first. Both frames derive from one assembly; a caller that
+    computes both should write the flagged assembly once
+    (:func:`flag_malformed`) and split the written table.
+    """
+    flagged = flag_malformed(assemble_cells(cells, schema, key=key, family=family), schema)
+    return split_flagged(flagged, schema, key=key)

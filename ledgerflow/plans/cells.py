@@ -55,7 +55,11 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed position rows from the cell export; rows with a malformed long
     cell go to a quarantine table."""
     work = run_dir(spark, "cells_to_rows")
-    rows, rejects = cells.cells_to_rows(read_table(spark, data_dir, CELL_TABLE), POSITION_CELL_SCHEMA)
+    # The assembly (one shuffle of every cell) is written once; rows and
+    # rejects are both read from it.
+    raw = cells.assemble_cells(read_table(spark, data_dir, CELL_TABLE), POSITION_CELL_SCHEMA)
+    flagged = write_table(cells.flag_malformed(raw, POSITION_CELL_SCHEMA), f"{work}/assembled")
+    rows, rejects = cells.split_flagged(flagged, POSITION_CELL_SCHEMA)
     write_table(rejects, f"{work}/quarantine")
     return rows
 
