@@ -28,14 +28,23 @@ def read_records(spark: SparkSession, data_dir: str, topic: str | None = ACCOUNT
 
 
 def parsed_messages(spark: SparkSession, data_dir: str, topic: str = ACCOUNT_TOPIC) -> DataFrame:
-    """One parsed message per distinct record of ``topic``."""
-    return parse_messages(distinct_records(read_records(spark, data_dir, topic)))
+    """Every record of ``topic`` parsed, replays included.
+
+    A replay repeats the bytes of its record, so it parses to the same row.
+    Jobs therefore parse first, keep the rows and columns they need, and
+    only then keep one row per record coordinate
+    (:func:`~ledgerflow.functions.messages.distinct_records`): the
+    de-duplication shuffles those few columns instead of whole documents.
+    """
+    return parse_messages(read_records(spark, data_dir, topic))
 
 
 def parse_account_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields and validity of every account message."""
-    return parsed_messages(spark, data_dir).select(
-        "topic", "partition", "offset", "valid", "num", "accountKey", "amount", "accountType", "date", "time"
+    return distinct_records(
+        parsed_messages(spark, data_dir).select(
+            "topic", "partition", "offset", "valid", "num", "accountKey", "amount", "accountType", "date", "time"
+        )
     )
 
 
@@ -48,7 +57,7 @@ def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be parsed, with the raw value and a reason."""
-    return (
+    return distinct_records(
         parsed_messages(spark, data_dir)
         .where(~F.col("valid"))
         .select("topic", "partition", "offset", "value", "reason")
@@ -57,7 +66,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys ``account_date`` and ``account-date`` of valid messages."""
-    return (
+    return distinct_records(
         parsed_messages(spark, data_dir)
         .where(F.col("valid"))
         .select(
@@ -72,7 +81,7 @@ def key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed keys ``MD5(account)_account_date`` of valid messages."""
-    return (
+    return distinct_records(
         parsed_messages(spark, data_dir)
         .where(F.col("valid"))
         .select("topic", "partition", "offset", keys.hashed_key("accountKey", "date").alias("hashed_key"))
@@ -84,16 +93,20 @@ def gate_on_existing(spark: SparkSession, data_dir: str, prefix: str | None = No
     under ``prefix`` (default: the busiest account)."""
     log = read_log(spark, data_dir)
     prefix = busiest_account(log) if prefix is None else prefix
-    messages = parsed_messages(spark, data_dir)
-    positions = messages.where(F.col("valid")).select(
-        "offset",
-        "partition",
-        "num",
-        F.col("accountKey").alias("acctKey"),
-        F.col("amount").alias("balance"),
-        "date",
-        F.lit("").alias("units"),
-    )
+    positions = distinct_records(
+        parsed_messages(spark, data_dir)
+        .where(F.col("valid"))
+        .select(
+            "topic",
+            "offset",
+            "partition",
+            "num",
+            F.col("accountKey").alias("acctKey"),
+            F.col("amount").alias("balance"),
+            "date",
+            F.lit("").alias("units"),
+        )
+    ).drop("topic")
     return lookups.gate_on_existing(positions, log, prefix)
 
 
@@ -144,7 +157,12 @@ def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "upsert_balances")
     segment = f"{work}/log_segment"
-    append_table(message_balance_updates(parsed_messages(spark, data_dir)), segment)
+    valid = distinct_records(
+        parsed_messages(spark, data_dir)
+        .where(F.col("valid"))
+        .select("topic", "partition", "offset", "timestamp", "accountKey", "date", "amount", "valid")
+    )
+    append_table(message_balance_updates(valid), segment)
     log = log_as_updates(read_log(spark, data_dir)).unionByName(spark.read.parquet(segment))
     current = versions.latest_values(log, order=UPDATE_ORDER)
     return write_table(current, f"{work}/current")

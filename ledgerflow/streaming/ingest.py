@@ -2,7 +2,8 @@
 
 One checkpointed streaming query reads the topic and, in each micro-batch:
 
-1. keeps one record per (topic, partition, offset) and parses it once;
+1. parses each record once, with no shuffle: the batch is a map over
+   its records, and replayed records are resolved when the logs are read;
 2. writes rejected messages to the quarantine, with the reason;
 3. upserts each valid message's amount as the balance of ``account_date``
    by appending the batch's updates to the position log;
@@ -218,7 +219,7 @@ class PositionStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
         spark = batch.sparkSession
-        records = distinct_records(topic_records(batch, self.topic))
+        records = topic_records(batch, self.topic)
         parsed = parse_messages(records).persist()
         try:
             parsed.where(~F.col("valid")).select(
