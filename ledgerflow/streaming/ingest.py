@@ -19,9 +19,9 @@ Reads resolve the logs: per key, the message with the greatest
 (timestamp, partition, offset) wins, whatever the arrival order, so the
 result equals one batch run over the whole topic.
 
-:meth:`PositionStream.compact` folds committed batches of the position
-updates and snapshot puts into a base table holding the winning message
-per key. Reads then resolve the newest base plus the batches after it, so
+:meth:`PositionStream.compact` folds committed batches of every log into
+a base: the winning message per key for updates and puts, one row per
+record for rejects and consumed coordinates. Reads then resolve the newest base plus the batches after it, so
 their cost follows the size of the table rather than the stream's history.
 """
 
@@ -50,11 +50,22 @@ LOG_SCHEMAS = {
     ),
 }
 
-# Logs folded into a base by compaction, with the key each one resolves on.
-COMPACTED_LOGS = (("position_updates", "row_key"), ("snapshot_puts", "id"))
+# Logs folded into a base by compaction. Updates and puts keep the newest
+# message per key; rejects and consumed coordinates keep one row per record.
+COMPACTED_LOGS = ("position_updates", "snapshot_puts", "rejects", "consumed")
 _COMMIT_SCHEMA = "through bigint, attempt string"
 
 
+def fold_log(name: str, rows: DataFrame) -> DataFrame:
+    """What a compaction base keeps of log ``name``: the same answer for
+    every read, from fewer rows."""
+    if name == "position_updates":
+        return newest_per_key(rows, "row_key")
+    if name == "snapshot_puts":
+        return newest_per_key(rows, "id")
+    return distinct_records(rows)
+
+
 def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the whole row of the newest message (greatest
     timestamp, partition, offset), ordering columns kept."""
@@ -151,7 +162,7 @@ class PositionStream:
 
     def compact(self, spark: SparkSession, through_batch: int) -> bool:
         """Fold the batches up to ``through_batch``, which must be committed,
-        into new bases of the position updates and snapshot puts.
+        into new bases of every log (:func:`fold_log`).
 
         Each compaction starts from the newest earlier base and adds only
         the batches after it, so its cost follows the size of the table.
@@ -164,11 +175,11 @@ class PositionStream:
         if through is not None and through >= through_batch:
             return False
         new_attempt = uuid.uuid4().hex
-        for name, key in COMPACTED_LOGS:
+        for name in COMPACTED_LOGS:
             rows = self._read(spark, name, after_batch=through, through_batch=through_batch)
             if attempt is not None:
                 rows = spark.read.parquet(self.base_path(attempt, name)).unionByName(rows)
-            newest_per_key(rows, key).write.parquet(self.base_path(new_attempt, name))
+            fold_log(name, rows).write.parquet(self.base_path(new_attempt, name))
         commit = spark.createDataFrame([(through_batch, new_attempt)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         return True
@@ -197,7 +208,7 @@ class PositionStream:
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         """Quarantined messages, once per record coordinate."""
-        return distinct_records(self._read(spark, "rejects")).select(
+        return distinct_records(self._resolvable(spark, "rejects")).select(
             "topic", "partition", "offset", "value", "reason"
         )
 
@@ -205,7 +216,7 @@ class PositionStream:
         """Per topic partition: the greatest offset consumed and the number
         of distinct offsets (replays once), valid and rejected alike."""
         return (
-            self._read(spark, "consumed")
+            self._resolvable(spark, "consumed")
             .groupBy("topic", "partition")
             .agg(F.max("offset").alias("max_offset"), F.count_distinct("offset").alias("records"))
         )

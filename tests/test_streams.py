@@ -210,7 +210,13 @@ def test_incremental_compaction_between_runs(spark, odd):
     first_last = last_committed_batch(query)
     assert first_last is not None and first_last >= 2
 
-    before = (set(spark_rows(pipeline.positions(spark))), set(spark_rows(pipeline.snapshot(spark))))
+    def reads():
+        return tuple(
+            set(spark_rows(read(spark)))
+            for read in (pipeline.positions, pipeline.snapshot, pipeline.rejects, pipeline.offsets)
+        )
+
+    before = reads()
     assert pipeline.compact(spark, 1)
     assert not pipeline.compact(spark, 1)
     # A compaction that stopped before its commit row leaves data no read may use.
@@ -219,8 +225,7 @@ def test_incremental_compaction_between_runs(spark, odd):
         "row_key string, balance string, timestamp timestamp, partition int, offset bigint",
     )
     junk.write.parquet(pipeline.base_path("stopped", "position_updates"))
-    after = (set(spark_rows(pipeline.positions(spark))), set(spark_rows(pipeline.snapshot(spark))))
-    assert after == before
+    assert reads() == before
 
     # The rest of the topic arrives, with replays of records already applied.
     more = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -230,9 +235,8 @@ def test_incremental_compaction_between_runs(spark, odd):
     query = run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
     last = last_committed_batch(query)
     assert last == first_last + 2
-    uncompacted = set(spark_rows(pipeline.snapshot(spark)))
-    assert set(spark_rows(pipeline.positions(spark))) == one_run
+    uncompacted = reads()
+    assert uncompacted[0] == one_run
     assert pipeline.compact(spark, last)
     assert pipeline.latest_base(spark)[1] == last
-    assert set(spark_rows(pipeline.positions(spark))) == one_run
-    assert set(spark_rows(pipeline.snapshot(spark))) == uncompacted
+    assert reads() == uncompacted
