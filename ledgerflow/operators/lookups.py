@@ -18,6 +18,20 @@ from ledgerflow.operators.scans import key_starts_with
 from ledgerflow.operators.versions import KEY, VALUE_COLUMNS, latest_values, snapshot
 
 
+# Names of the two sides of a lookup join. Requests are often derived from
+# the table they look up (a key manifest, say), so both sides are named and
+# every column is taken by side, never by lineage.
+_ASKED, _FOUND = "_asked", "_found"
+
+
+def _asked(column: str):
+    return F.col(f"`{_ASKED}`.`{column}`")
+
+
+def _found(column: str):
+    return F.col(f"`{_FOUND}`.`{column}`")
+
+
 def _requested_keys(requests: DataFrame, request_key: str) -> DataFrame:
     return requests.select(F.col(request_key).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
 
@@ -28,15 +42,15 @@ def lookup_by_keys(log: DataFrame, requests: DataFrame, request_key: str = "rowK
     row key) and ``units``. Repeated requests repeat; misses, NULL and
     unknown keys get NULL fields."""
     hits = log.join(_requested_keys(requests, request_key), KEY, "left_semi")
-    current = latest_values(hits)
-    joined = requests.join(current, requests[request_key] == current[KEY], "left")
+    current = latest_values(hits).alias(_FOUND)
+    joined = requests.alias(_ASKED).join(current, _asked(request_key) == _found(KEY), "left")
     return joined.select(
-        *[requests[c] for c in requests.columns],
+        *[_asked(c) for c in requests.columns],
         F.lit(1).cast("int").alias("num"),
-        current["accountKey"].alias("acctKey"),
-        current["balance"],
-        current[KEY].alias("date"),
-        current["units"],
+        _found("accountKey").alias("acctKey"),
+        _found("balance"),
+        _found(KEY).alias("date"),
+        _found("units"),
     )
 
 
@@ -48,9 +62,9 @@ def snapshot_lookup(
 ) -> DataFrame:
     """The newest whole record for each requested key, or NULLs."""
     hits = log.join(_requested_keys(requests, request_key), KEY, "left_semi")
-    snap = snapshot(hits, columns)
-    joined = requests.join(snap, requests[request_key] == snap[KEY], "left")
-    return joined.select(*[requests[c] for c in requests.columns], *[snap[c] for c in columns])
+    snap = snapshot(hits, columns).alias(_FOUND)
+    joined = requests.alias(_ASKED).join(snap, _asked(request_key) == _found(KEY), "left")
+    return joined.select(*[_asked(c) for c in requests.columns], *[_found(c) for c in columns])
 
 
 def gate_open(table: DataFrame, prefix: str, *, key: str = KEY) -> bool:
