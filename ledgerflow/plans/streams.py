@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.messages import message_positions, parse_messages
 from ledgerflow.plans.messages import ACCOUNT_TOPIC, MESSAGE_TABLE
 from ledgerflow.plans.positions import busiest_account, read_log
-from ledgerflow.streaming.ingest import PositionStream, last_committed_batch, run_position_stream
+from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream, records_as_text, table_file_glob, topic_records
 from ledgerflow.workspace import run_dir
 
@@ -82,8 +82,7 @@ def compact_stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     into a base, and read the position table from the base: the same table
     as reading every batch."""
     pipeline = PositionStream(run_dir(spark, "compact_stream_logs"), ACCOUNT_TOPIC)
-    query = run_position_stream(_records(spark, data_dir), pipeline, position_table=read_log(spark, data_dir))
-    last = last_committed_batch(query)
-    if last is not None:
-        pipeline.compact(spark, last)
+    run_position_stream(_records(spark, data_dir), pipeline, position_table=read_log(spark, data_dir))
+    if pipeline.last_batch is not None:
+        pipeline.compact(spark, pipeline.last_batch)
     return pipeline.positions(spark)

@@ -89,6 +89,14 @@ class PositionStream:
     gate_prefix: str | None = None
     _gate_seen_open: bool = field(default=False, init=False, repr=False, compare=False)
     _log_checked: bool = field(default=False, init=False, repr=False, compare=False)
+    _last_batch: int | None = field(default=None, init=False, repr=False, compare=False)
+
+    @property
+    def last_batch(self) -> int | None:
+        """The last batch this object wrote in its latest run, or None when
+        the run had nothing to process. Once an available-now run has
+        returned, that batch and every earlier one are committed."""
+        return self._last_batch
 
     @property
     def checkpoint(self) -> str:
@@ -224,9 +232,11 @@ class PositionStream:
     # Writing one micro-batch -------------------------------------------
 
     def begin_run(self) -> None:
-        """Forget what the gate saw: a new run may seed a different table."""
+        """Forget what the gate saw (a new run may seed a different table)
+        and which batch was last written."""
         self._gate_seen_open = False
         self._log_checked = False
+        self._last_batch = None
 
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
         spark = batch.sparkSession
@@ -264,6 +274,7 @@ class PositionStream:
             if not self._gate_open(spark, position_table, batch_id):
                 puts = puts.where(F.lit(False))
             puts.write.mode("overwrite").parquet(self.batch_path("snapshot_puts", batch_id))
+            self._last_batch = batch_id
         finally:
             parsed.unpersist()
 
@@ -317,10 +328,3 @@ def run_position_stream(
     if available_now:
         query.awaitTermination()
     return query
-
-
-def last_committed_batch(query) -> int | None:
-    """The id of the last batch a stopped query completed, or None when it
-    ran none."""
-    progress = query.lastProgress
-    return None if progress is None else int(progress["batchId"])

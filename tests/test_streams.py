@@ -17,7 +17,7 @@ import pytest
 
 from ledgerflow.plans import messages as M
 from ledgerflow.plans import streams as S
-from ledgerflow.streaming.ingest import PositionStream, last_committed_batch, run_position_stream
+from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream
 from tests.compare import spark_rows
 from tests.test_messages import distinct_records, python_parse
@@ -139,6 +139,16 @@ def test_many_batches_and_restart_equal_one_run(spark, odd):
     assert set(spark_rows(pipeline.rejects(spark))) == set(spark_rows(M.message_rejects(spark, odd)))
 
 
+# Arrow schema of broker records, as the record file stream reads them.
+RECORDS = pa.schema(
+    [
+        ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+        ("partition", pa.int32()), ("offset", pa.int64()),
+        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+    ]
+)
+
+
 def _message(account: str, amount: str) -> bytes:
     return (
         f"<account><num>1</num><accountKey>{account}</accountKey>"
@@ -149,13 +159,7 @@ def _message(account: str, amount: str) -> bytes:
 def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
     # Accounts and amounts made up for the test. Account 777 is absent from
     # the seeded table and first arrives in the second file.
-    schema = pa.schema(
-        [
-            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
-            ("partition", pa.int32()), ("offset", pa.int64()),
-            ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
-        ]
-    )
+    schema = RECORDS
     files = [[("100", "1.00")], [("777", "2.00"), ("200", "3.00")], [("300", "4.00")]]
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
@@ -206,8 +210,8 @@ def test_incremental_compaction_between_runs(spark, odd):
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _stage(records[: len(records) // 2], staging, 3, schema)
     pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    query = run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
-    first_last = last_committed_batch(query)
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    first_last = pipeline.last_batch
     assert first_last is not None and first_last >= 2
 
     def reads():
@@ -232,11 +236,32 @@ def test_incremental_compaction_between_runs(spark, odd):
     _stage(records[len(records) // 2 :] + records[:50], more, 2, schema)
     for name in os.listdir(more):
         os.replace(os.path.join(more, name), os.path.join(staging, "late-" + name))
-    query = run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
-    last = last_committed_batch(query)
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    last = pipeline.last_batch
     assert last == first_last + 2
     uncompacted = reads()
     assert uncompacted[0] == one_run
     assert pipeline.compact(spark, last)
     assert pipeline.latest_base(spark)[1] == last
     assert reads() == uncompacted
+
+
+def test_empty_topic_gives_empty_tables(spark):
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), gate_prefix="1")
+    run_position_stream(record_file_stream(spark, topic), pipeline)
+    assert pipeline.last_batch is None
+    for read in (pipeline.positions, pipeline.snapshot, pipeline.rejects, pipeline.offsets):
+        assert read(spark).count() == 0
+    assert not os.path.exists(pipeline.commits_path)
+
+    # Records that arrive later are the stream's first batch, and count.
+    rows = [{
+        "key": None, "value": _message("900", "9.00"), "topic": "ledger.accounts", "partition": 0,
+        "offset": 0, "timestamp": dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc), "timestampType": 0,
+    }]
+    pq.write_table(pa.Table.from_pylist(rows, schema=RECORDS), os.path.join(topic, "records.parquet"))
+    run_position_stream(record_file_stream(spark, topic), pipeline)
+    assert pipeline.last_batch == 0
+    assert pipeline.compact(spark, pipeline.last_batch)
+    assert [r["row_key"] for r in pipeline.positions(spark).collect()] == ["900_07-Mar-16"]
