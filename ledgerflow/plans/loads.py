@@ -176,13 +176,13 @@ def lookup_hashed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     Each requested account's hash prefix is rebuilt and matched with an
     equi-join on the 32-character hash, then checked against the full
     ``hash_account_`` prefix, so the lookup never compares every account
-    with every key.
+    with every key. The join comes before versions are resolved: only the
+    requested accounts' rows are resolved, and when the account list is
+    small Spark broadcasts it, so the table is filtered without a shuffle.
+    A hashed key names one account, so each key matches at most one request.
     """
-    stored = (
-        hashed_positions(read_log(spark, data_dir), one_per_write=False)
-        .groupBy(F.col("row_key").alias("hashed_key"))
-        .agg(F.max_by(F.struct("acctKey", "balance", "units"), F.col("seq")).alias("_p"))
-        .select("hashed_key", "_p.balance", "_p.units", F.substring("hashed_key", 1, 32).alias("_hash"))
+    rows = hashed_positions(read_log(spark, data_dir), one_per_write=False).select(
+        F.col("row_key").alias("hashed_key"), "seq", "balance", "units", F.substring("row_key", 1, 32).alias("_hash")
     )
     accounts = (
         read_lookups(spark, data_dir)
@@ -191,10 +191,11 @@ def lookup_hashed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .select("account", keys.account_hash("account").alias("_hash"), keys.hashed_prefix("account").alias("_prefix"))
     )
+    matched = rows.join(accounts, "_hash").where(F.col("hashed_key").startswith(F.col("_prefix")))
     return (
-        stored.join(accounts, "_hash")
-        .where(F.col("hashed_key").startswith(F.col("_prefix")))
-        .select("account", "hashed_key", "balance", "units")
+        matched.groupBy("account", "hashed_key")
+        .agg(F.max_by(F.struct("balance", "units"), F.col("seq")).alias("_p"))
+        .select("account", "hashed_key", "_p.balance", "_p.units")
     )
 
 
