@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import imports as I
 from ledgerflow.sources.avro import read_avro, write_avro
-from ledgerflow.sources.jdbc import split_conditions
+from ledgerflow.sources.jdbc import import_query_to_avro, split_conditions
 from ledgerflow.workspace import run_dir
 from tests.compare import assert_same_rows
 
@@ -52,3 +53,11 @@ def test_split_conditions_quote_and_validate():
     assert split_conditions("name", ["O'Brien"])[0] == "name < 'O''Brien'"
     with pytest.raises(ValueError):
         split_conditions("name", ["b", "a"])
+
+
+def test_failing_import_raises_and_writes_nothing(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "avro")
+    # No driver accepts this made-up URL, so the source query cannot run.
+    with pytest.raises(Exception, match="(?i)driver"):
+        import_query_to_avro(spark, "jdbc:no-such-database:test", "SELECT 1", target)
+    assert not os.path.exists(target)
