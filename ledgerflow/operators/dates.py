@@ -11,8 +11,10 @@ day, clamped to the month's last day, and a clamped day stays clamped
 capped by the shortest month among b1..bk. Each range finds, once, the
 first step landing on a 30-day month, on a leap February and on a common
 February; every chunk end then follows in closed form. Chunks are produced
-by exploding a sequence per range, so the work is spread with the ranges
-and never loops row by row.
+by exploding sequences, never by looping row by row. A range is first
+cut into blocks of :data:`CHUNKS_PER_BLOCK` chunks and the blocks are
+spread over tasks, so a range needing millions of chunks (or one range
+holding much of the output) is not generated by a single task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 UNITS = ("DAYS", "MONTHS")
 
+# Chunks generated together in one task; larger ranges span several tasks.
+CHUNKS_PER_BLOCK = 4096
+
 
 def reject_reason(start: Column, end: Column, step: Column, unit: Column) -> Column:
     """First failing rule, or NULL for a range that can be split:
@@ -104,8 +109,13 @@ def split_date_ranges(
         day_end = F.date_add(F.col("_s"), (k * F.col("_n")).cast("int"))
         return F.when(k == 0, F.col("_s")).when(F.col("_months"), month_end).otherwise(day_end)
 
+    block = F.col("_block")
+    blocks = planned.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / CHUNKS_PER_BLOCK).cast("int"))).alias("_block")
+    ).repartition(F.col(id_col), block)
     k = F.col("chunk")
-    exploded = planned.select("*", F.explode(steps).alias("chunk"))
+    first, last = block * CHUNKS_PER_BLOCK + 1, F.least((block + 1) * CHUNKS_PER_BLOCK, F.col("_k"))
+    exploded = blocks.select("*", F.explode(F.sequence(first, last)).alias("chunk"))
     previous_end = boundary(k - 1)
     return exploded.where((k == 1) | (previous_end < F.col("_e"))).select(
         F.col(id_col),

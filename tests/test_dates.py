@@ -95,3 +95,18 @@ def test_generated_ranges(spark, ranges):
         [tuple(r.values()) for r in rows], "range_id long, startDate date, endDate date, step int, unit string"
     )
     assert sorted(spark_rows(D.split_date_ranges(df))) == sorted(expected(rows))
+
+
+def test_long_ranges_span_several_blocks(spark):
+    # Ranges made up for the test, each needing several thousand chunks.
+    rows = [
+        dict(range_id=1, startDate=dt.date(1990, 1, 1), endDate=dt.date(2020, 12, 31), step=1, unit="DAYS"),
+        dict(range_id=2, startDate=dt.date(1000, 1, 31), endDate=dt.date(2000, 2, 29), step=1, unit="MONTHS"),
+        dict(range_id=3, startDate=dt.date(2016, 2, 29), endDate=dt.date(2016, 3, 1), step=1, unit="DAYS"),
+    ]
+    df = spark.createDataFrame(
+        [tuple(r.values()) for r in rows], "range_id long, startDate date, endDate date, step int, unit string"
+    )
+    want = sorted(expected(rows))
+    assert sum(1 for w in want if w[0] == 1) > 2 * D.CHUNKS_PER_BLOCK
+    assert sorted(spark_rows(D.split_date_ranges(df))) == want
