@@ -21,8 +21,9 @@ result equals one batch run over the whole topic.
 
 :meth:`PositionStream.compact` folds committed batches of every log into
 a base: the winning message per key for updates and puts, one row per
-record for rejects and consumed coordinates. Reads then resolve the newest base plus the batches after it, so
-their cost follows the size of the table rather than the stream's history.
+record for rejects and consumed coordinates. Reads then resolve the
+newest base plus the batches after it, so their cost follows the size of
+the table rather than the stream's history.
 """
 
 from __future__ import annotations
