@@ -103,13 +103,14 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     over as many tasks as the data needs rather than one task per range.
     """
     table = f"{run_dir(spark, 'layout_key_ranges')}/ranges"
-    # Range partitioning already clusters equal keys, so the de-duplication
-    # after it runs inside each task without a second shuffle.
+    # Keys are de-duplicated before the range exchange: the partial
+    # aggregate combines a key written many times inside each map task, so
+    # no range task receives every copy of a hot key.
     rows = (
         hashed_positions(read_log(spark, data_dir), one_per_write=False)
         .select("row_key")
-        .repartitionByRange(F.col("row_key"))
         .distinct()
+        .repartitionByRange(F.col("row_key"))
         .withColumn("range_id", keys.range_id("row_key"))
         .sortWithinPartitions("range_id", "row_key")
     )
