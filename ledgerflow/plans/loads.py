@@ -94,6 +94,24 @@ def load_positions_with_manifest(spark: SparkSession, data_dir: str) -> DataFram
     return write_table(manifest, f"{work}/manifest")
 
 
+def key_range_layout(rows: DataFrame) -> DataFrame:
+    """Distinct row keys with their ``range_id``, range-partitioned on the
+    key and sorted by range and key within each task, ready for a write
+    partitioned by ``range_id``.
+
+    Keys are de-duplicated before the range exchange: the partial aggregate
+    combines a key written many times inside each map task, so no range
+    task receives every copy of a hot key.
+    """
+    return (
+        rows.select("row_key")
+        .distinct()
+        .repartitionByRange(F.col("row_key"))
+        .withColumn("range_id", keys.range_id("row_key"))
+        .sortWithinPartitions("range_id", "row_key")
+    )
+
+
 def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the hashed-key table out in twenty equal ranges of the hex key space.
 
@@ -103,17 +121,7 @@ def layout_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     over as many tasks as the data needs rather than one task per range.
     """
     table = f"{run_dir(spark, 'layout_key_ranges')}/ranges"
-    # Keys are de-duplicated before the range exchange: the partial
-    # aggregate combines a key written many times inside each map task, so
-    # no range task receives every copy of a hot key.
-    rows = (
-        hashed_positions(read_log(spark, data_dir), one_per_write=False)
-        .select("row_key")
-        .distinct()
-        .repartitionByRange(F.col("row_key"))
-        .withColumn("range_id", keys.range_id("row_key"))
-        .sortWithinPartitions("range_id", "row_key")
-    )
+    rows = key_range_layout(hashed_positions(read_log(spark, data_dir), one_per_write=False))
     rows.write.partitionBy("range_id").parquet(table)
     return spark.read.parquet(table).select("row_key", F.col("range_id").cast("int"))
 

@@ -66,3 +66,11 @@ def test_rankings_are_trimmed_before_the_shuffle(spark, small):
     for df in (positions.version_history(spark, small), versions.retain_versions(positions.read_log(spark, small), 3)):
         plan = plan_text(df)
         assert plan.count("WindowGroupLimit") == 2
+
+
+def test_range_layout_combines_keys_before_the_range_exchange(spark, small):
+    rows = loads.hashed_positions(positions.read_log(spark, small), one_per_write=False)
+    plan = plan_text(loads.key_range_layout(rows))
+    # Top-down: the range exchange sits above the hash exchange of the
+    # de-duplication, whose partial aggregate runs before it.
+    assert plan.index("Exchange rangepartitioning(row_key") < plan.index("Exchange hashpartitioning(row_key")
