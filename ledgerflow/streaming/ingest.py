@@ -88,6 +88,9 @@ class PositionStream:
     root: str
     topic: str = "ledger.accounts"
     gate_prefix: str | None = None
+    # Compact every this many batches while the stream runs (None: only
+    # when :meth:`compact` is called).
+    compact_every: int | None = None
     _gate_seen_open: bool = field(default=False, init=False, repr=False, compare=False)
     _log_checked: bool = field(default=False, init=False, repr=False, compare=False)
     _last_batch: int | None = field(default=None, init=False, repr=False, compare=False)
@@ -278,6 +281,9 @@ class PositionStream:
             self._last_batch = batch_id
         finally:
             parsed.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            # Batches commit in order, so the one before this is committed.
+            self.compact(spark, batch_id - 1)
 
     def _gate_open(self, spark: SparkSession, position_table: DataFrame | None, batch_id: int) -> bool:
         """The gate checks the position table: the seeded rows, then the

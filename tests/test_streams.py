@@ -265,3 +265,15 @@ def test_empty_topic_gives_empty_tables(spark):
     assert pipeline.last_batch == 0
     assert pipeline.compact(spark, pipeline.last_batch)
     assert [r["row_key"] for r in pipeline.positions(spark).collect()] == ["900_07-Mar-16"]
+
+
+def test_compacting_while_the_stream_runs(spark, odd):
+    schema = pq.read_schema(os.path.join(odd, "account_messages.parquet"))
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(all_records(odd), staging, 6, schema)
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), compact_every=2)
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    assert pipeline.last_batch == 5
+    assert sorted(r["through"] for r in spark.read.parquet(pipeline.commits_path).collect()) == [1, 3]
+    assert set(spark_rows(pipeline.positions(spark))) == set(spark_rows(S.stream_account_positions(spark, odd)))
+    assert set(spark_rows(pipeline.rejects(spark))) == set(spark_rows(M.message_rejects(spark, odd)))
