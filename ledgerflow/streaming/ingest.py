@@ -126,7 +126,9 @@ class PositionStream:
         ``through_batch``] (the bounds prune batch folders), or an empty
         frame of its schema before the first batch."""
         try:
-            log = spark.read.parquet(self.log_path(name))
+            # The declared schema (with the batch folder column) also reads
+            # a log whose batch folders have all been expired.
+            log = spark.read.schema(f"{LOG_SCHEMAS[name]}, batch int").parquet(self.log_path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise

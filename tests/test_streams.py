@@ -277,3 +277,21 @@ def test_compacting_while_the_stream_runs(spark, odd):
     assert sorted(r["through"] for r in spark.read.parquet(pipeline.commits_path).collect()) == [1, 3]
     assert set(spark_rows(pipeline.positions(spark))) == set(spark_rows(S.stream_account_positions(spark, odd)))
     assert set(spark_rows(pipeline.rejects(spark))) == set(spark_rows(M.message_rejects(spark, odd)))
+
+
+def test_reads_survive_expired_batch_folders(spark, odd):
+    schema = pq.read_schema(os.path.join(odd, "account_messages.parquet"))
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(all_records(odd), staging, 2, schema)
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline)
+    before = set(spark_rows(pipeline.positions(spark)))
+    assert pipeline.compact(spark, pipeline.last_batch)
+    # Storage lifecycle rules expire the folders the base covers; this test
+    # moves them aside within its own scratch folder to stand in for that.
+    aside = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("position_updates", "snapshot_puts", "rejects", "consumed"):
+        log = pipeline.log_path(name)
+        for folder in os.listdir(log):
+            os.replace(os.path.join(log, folder), os.path.join(aside, f"{name}-{folder}"))
+    assert set(spark_rows(pipeline.positions(spark))) == before
