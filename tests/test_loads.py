@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from ledgerflow.functions import keys
 from ledgerflow.plans import keys as K
 from ledgerflow.plans import loads as L
 from ledgerflow.plans import positions as P
@@ -90,3 +95,12 @@ def test_key_layouts_in_spark(spark):
     assert got["123-01-Jan-18"] == ("dash", "123", "01-Jan-18")
     for bad in rows[3:]:
         assert got[bad] == ("invalid", None, None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=50))
+def test_salt_matches_python_md5(spark, seeds):
+    df = spark.createDataFrame([(s,) for s in seeds], "seq long")
+    got = [r[0] for r in df.select(keys.salt("seq")).collect()]
+    want = [int(hashlib.md5(str(s).encode()).hexdigest()[:8], 16) - 2**31 for s in seeds]
+    assert got == want
