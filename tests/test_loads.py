@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 
 import pytest
@@ -104,3 +105,21 @@ def test_salt_matches_python_md5(spark, seeds):
     got = [r[0] for r in df.select(keys.salt("seq")).collect()]
     want = [int(hashlib.md5(str(s).encode()).hexdigest()[:8], 16) - 2**31 for s in seeds]
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.text(min_size=1, max_size=12), st.text(min_size=1, max_size=10)), min_size=1, max_size=30))
+def test_hashed_key_matches_python_md5(spark, parts):
+    df = spark.createDataFrame(parts, "account string, date string")
+    got = [r[0] for r in df.select(keys.hashed_key("account", "date")).collect()]
+    want = [f"{hashlib.md5(a.encode()).hexdigest().upper()}_{a}_{d}" for a, d in parts]
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789ABCDEFabcdef_", min_size=0, max_size=12), min_size=1, max_size=50))
+def test_range_id_counts_boundaries_at_or_below(spark, row_keys):
+    bounds = keys.range_boundaries()
+    df = spark.createDataFrame([(k,) for k in row_keys], "row_key string")
+    got = [r[0] for r in df.select(keys.range_id("row_key")).collect()]
+    assert got == [bisect.bisect_right(bounds, k) for k in row_keys]
