@@ -180,5 +180,5 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    sample = training_sample(docs.where(~held_out), per_language=400, max_bytes=1 << 16)
+    sample = training_sample(docs.where(~held_out), per_language=250, max_bytes=1 << 15)
     return identify(docs, train(sample) if sample else None, F.col("doc_id"), held_out.alias("held_out"))
