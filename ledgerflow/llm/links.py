@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,30 @@ def shared_keys(pairs: DataFrame, work_path: str) -> DataFrame:
     return write_table(ends.where("first <> last").select("key", "first"), work_path)
 
 
+#: Size of a key filter: 8 MiB, however many keys there are.
+FILTER_BITS = 1 << 26
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that tell which keys may be in ``keys`` (column key, hashes).
+
+    With it, rows whose keys are surely not there needn't be shuffled. The
+    more keys, the more rows pass; a join must decide about those.
+    """
+    place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 32_768, 4096), np.uint8)
+    for row in parts.collect():
+        out[row["n"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` (int64) the filter lets pass."""
+    place = keys & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
     """``id`` and ``component``, the smallest id it is connected to, for each
     id of ``edges`` (a, b) that has a smaller one. NULLs are left out.

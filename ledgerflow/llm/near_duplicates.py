@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from ledgerflow.llm.links import connected_components, shared_keys
+from ledgerflow.llm.links import connected_components, key_filter, may_hold, shared_keys
 from ledgerflow.llm.words import find_words, mix, shingles, text_blocks
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
@@ -37,13 +37,18 @@ Ratio = tuple[int, int]
 
 
 def size_limits(least: Ratio, largest: int) -> np.ndarray:
-    """Ascending sizes that part sets into classes, such that sets with a
-    Jaccard similarity of ``least`` are in the same class or in neighbours."""
+    """The largest size of each class of sets, ascending. Sets with a Jaccard
+    similarity of ``least`` are in the same class or in neighbouring ones."""
     part, whole = least
     limits = [1]
-    while limits[-1] < largest:
-        limits.append(max(limits[-1] + 1, -(-limits[-1] * whole // part)))
-    return np.array([*limits, max(limits[-1] + 1, -(-limits[-1] * whole // part))])
+    while limits[-1] < largest or len(limits) < 2 or limits[-2] < largest:
+        limits.append(max(limits[-1] + 1, -(-limits[-1] * whole**2 // part**2)))
+    return np.array(limits)
+
+
+def spare_groups(differ: np.ndarray) -> np.ndarray:
+    """How many groups agree at least where ``differ`` hashes may differ."""
+    return 3 + differ // 30
 
 
 def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +57,7 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
     Set i is ``hashes[docs[i]:docs[i + 1]]``, ascending. Sets of similarity
     ``least`` have a signature in common: those of a size class differ in
     fewer hashes than the class has groups. Each set has the signatures of
-    its own class and the next, as its partner may be in that.
+    its own class and, if a larger partner may be in the next, of that.
     """
     part, whole = least
     n = np.diff(docs)
@@ -60,9 +65,11 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
     found = []
     for step in (0, 1):
-        kind = np.searchsorted(limits, np.maximum(n, 1)) + step
+        own = np.searchsorted(limits, np.maximum(n, 1))
+        kind = own + step
+        meets = (n > 0) & ((step == 0) | (n * whole >= part * (limits[own] + 1)))
         differ = (whole - part) * 2 * limits[kind] // (whole + part)
-        spare = 3 + differ // 30  # so many groups agree at least
+        spare = spare_groups(differ)
         groups = differ + spare
         doc = np.repeat(np.arange(len(n)), n)
         group = ((hashes >> np.uint64(32)) * groups[doc].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
@@ -70,11 +77,12 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
         new[1:] = (group[1:] != group[:-1]) | (doc[1:] != doc[:-1])
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(hashes))
+        begin, end = begin[meets[doc[begin]]], end[meets[doc[begin]]]
         salt = (kind << 32).astype(np.uint64)
         found.append((doc[begin], mix(sums[end] - sums[begin] + mix(salt[doc[begin]] + group[begin].astype(np.uint64)))))
         # Where empty groups may be all that agree, they count too.
         filled = np.bincount(doc[begin], minlength=len(n))
-        for i in np.flatnonzero((n > 0) & (groups - filled >= spare)):
+        for i in np.flatnonzero(meets & (groups - filled >= spare)):
             empty = np.setdiff1d(np.arange(groups[i]), group[docs[i] : docs[i + 1]])
             found.append((np.full(len(empty), i), mix(mix(salt[i] + empty.astype(np.uint64)))))
     rows, signatures = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -88,8 +96,9 @@ def set_ids(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
-    """doc_id, n_shingles, set_id (a hash of the set, NULL if empty) and the
-    set's signatures."""
+    """doc_id, n_shingles, set_id (a hash of the set, NULL if empty), the
+    set's signatures, and how many a similar set shares at least."""
+    part, whole = least
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +113,31 @@ def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
                     pa.array(n),
                     pa.array(set_ids(hashes, at), mask=n == 0),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures[order].view(np.int64))),
+                    pa.array(spare_groups((whole - part) * 2 * n // (whole + part))),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "long")
-    schema = schema.add("signatures", ArrayType(LongType()))
+    schema = schema.add("signatures", ArrayType(LongType())).add("least_shared", "long")
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
+def _signature_pairs(sets: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The signatures (key) of each set (value) that pass a key filter, and
+    how many of them it has in common with a similar set at least."""
+    shared = sets.sparkSession.sparkContext.broadcast(bits)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column(1).flatten())
+            kept = may_hold(shared.value, keys)
+            times = np.asarray(batch.column(1).value_lengths())
+            columns = [np.repeat(np.asarray(batch.column(i)), times)[kept] for i in (0, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), *map(pa.array, columns)], ["key", "value", "least"])
+
+    return sets.where("set_id is not null").select("set_id", "signatures", "least_shared").mapInArrow(pairs, "key long, value long, least long")
+
+
 class SetTree:
     """An R-tree of two levels over the group counts of sets: leaves of
     neighbouring sizes and counts, each with a box."""
@@ -200,6 +226,20 @@ def _verified_links(texts: DataFrame, size: int, least: Ratio) -> DataFrame:
     return texts.groupBy("task_a", "task_b").applyInArrow(verify, "a long, b long")
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that may be in ``wanted``, so that a
+    join with it doesn't shuffle every text."""
+    key = F.xxhash64("doc_id").alias("key")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted.select(key)))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, np.asarray(batch.column(2))))).select([0, 1])
+
+    rows = docs.select("doc_id", "text", key)
+    return rows.mapInArrow(choose, docs.select("doc_id", "text").schema)
+
+
 def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, least: Ratio = (4, 5)) -> DataFrame:
     """doc_id, n_shingles and component_id of each document of ``docs``.
 
@@ -214,7 +254,13 @@ def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, lea
     sets = write_table(describe_sets(docs, size, least), f"{work_path}/sets")
     pairs = sets.where("set_id is not null").select(F.explode("signatures").alias("key"), F.col("set_id").alias("value"))
     shared = shared_keys(pairs, f"{work_path}/signatures")
-    maybe = pairs.join(shared, "key").where(F.col("value") != F.col("first")).select(F.col("value").alias("a"), F.col("first").alias("b"))
+    hits = _signature_pairs(sets, key_filter(shared)).join(shared, "key").select("key", "value", "least").distinct()
+    hits = write_table(hits, f"{work_path}/hits")
+    # A set with fewer common signatures has no similar one, and would only tie unrelated groups together.
+    enough = hits.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least")
+    hits = write_table(hits.join(enough.select("value"), "value", "left_semi").select("key", "value"), f"{work_path}/likely")
+    maybe = hits.join(shared_keys(hits, f"{work_path}/firsts"), "key").where(F.col("value") != F.col("first"))
+    maybe = maybe.select(F.col("value").alias("a"), F.col("first").alias("b"))
     rough = connected_components(maybe, f"{work_path}/rough")
     # Each candidate set's group, with one document for its text.
     ids = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
@@ -227,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, lea
     tasks = grouped.join(loads, "component").withColumn("side", part)
     tasks = tasks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tasks = tasks.select("doc_id", "set_id", "component", "side", F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"))
-    texts = docs.select("doc_id", "text").join(tasks, "doc_id")
+    texts = _texts_of(docs, grouped).join(tasks, "doc_id")
     texts = texts.select("set_id", "text", "side", F.col("component").alias("task_a"), (F.col("x") * 1_000_000 + F.col("y")).alias("task_b"))
     links = _verified_links(texts, size, least)
     exact = connected_components(links, f"{work_path}/exact").withColumnRenamed("id", "set_id")
