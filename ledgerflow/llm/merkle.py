@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.words import find_words, text_blocks
 
 SECTION_PARAGRAPHS = 16
+_ROWS = 500
 _ROOT = 16  # bytes of a node's digest
 
 # A paragraph's leaves begin at its words 0, 1, 2, 3, 4, 6, 8, 12, 16, 24, ...
@@ -125,7 +126,8 @@ def fingerprint_texts(df: DataFrame, texts: Mapping[str, str], alike: Mapping[st
         schema = schema.add(name, "double" if name in alike else "string")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few rows at a time: a batch may hold thousands of texts several times over.
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             columns = [batch.column(len(kept) + i).cast(pa.large_binary()).fill_null(b"") for i in range(len(texts))]
             coded = pa.concat_arrays(columns).dictionary_encode()
             prints = np.array([*fingerprints(coded.dictionary), ""], object)
