@@ -10,8 +10,14 @@ Parsing uses Spark's built-in ``from_xml`` with a fixed all-text schema
 (trimming off, malformed documents captured in a corrupt-record column),
 so it runs in the JVM with no Python per row. Checks ``from_xml`` does not
 make itself are added as expressions: the bytes must be valid UTF-8, the
-root element must be ``account`` and ``num``, when present, must be an
-optional sign and digits that fit a 32-bit integer.
+only root element must be ``account``, element names must match exactly and
+``num``, when present, must be an optional sign and digits that fit a 32-bit
+integer.
+
+``from_xml`` reads one element and ignores what follows. So the document,
+without what may stand before its root, is parsed inside an element of this
+library's own: a second root, text or an unclosed tag after the first then
+shows in the result.
 """
 
 from __future__ import annotations
@@ -25,20 +31,32 @@ MESSAGE_FIELDS = ("num", "accountKey", "amount", "accountType", "date", "time")
 REQUIRED_FIELDS = ("accountKey", "amount", "date")
 CORRUPT = "_corrupt_record"
 
+ROOT = "account"
+WRAPPER = "ledgerflow-document"
+OTHER_ELEMENTS = "_other"
 XML_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
+    [
+        T.StructField(ROOT, T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]))),
+        T.StructField("_VALUE", T.StringType()),
+        T.StructField(OTHER_ELEMENTS, T.StringType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
 )
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "ignoreSurroundingSpaces": "false",
+    "rowTag": WRAPPER,
+    "wildcardColName": OTHER_ELEMENTS,
 }
 
-# Root element check: after an optional XML declaration, document type,
-# comments and whitespace, the first element must be <account>.
-ROOT_PATTERN = (
-    r"\A(?:\s|<\?xml[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)*<account[\s/>]"
+# What may stand before the root: a byte order mark, white space, the XML
+# declaration, processing instructions, comments and a document type. Each
+# match goes on where the last one ended, so long prologs don't nest.
+PROLOG_PATTERN = (
+    r"\G(?:\A\uFEFF|\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\])?\s*+>)"
 )
+ROOT_PATTERN = r"\A<account[\s/>]"
 NUM_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Reasons a message is rejected, in the order they are checked.
@@ -60,14 +78,21 @@ def parse_messages(records: DataFrame) -> DataFrame:
     # Catalyst push later filters on validity below it and inline the parse
     # into every field reference, parsing each document many times; the
     # generator is a barrier, so every row is parsed exactly once.
-    parsed = records.select("*", F.explode(F.array(F.from_xml(text, XML_SCHEMA, XML_OPTIONS))).alias("_x"))
-    x = F.col("_x")
+    document = F.regexp_replace(text, PROLOG_PATTERN, "")
+    wrapped = F.concat(F.lit(f"<{WRAPPER}>"), document, F.lit(f"</{WRAPPER}>"))
+    both = F.struct(document.alias("document"), F.from_xml(wrapped, XML_SCHEMA, XML_OPTIONS).alias("x"))
+    parsed = records.select("*", F.explode(F.array(both)).alias("_x"))
+    document, root = F.col("_x.document"), F.col("_x.x")
+    alone = (F.size(root[ROOT]) == 1) & root[OTHER_ELEMENTS].isNull() & ~F.coalesce(root["_VALUE"], F.lit("")).rlike(r"\S")
+    # Spark may match names in any case; a field counts if its tag is there as written.
+    x = {f: F.when(document.rlike(rf"<{f}[\s/>]"), root[ROOT][0][f]) for f in MESSAGE_FIELDS}
     num = x["num"]
     reason = (
         F.when(F.col("value").isNull(), F.lit(REJECT_REASONS[0]))
         .when(~F.is_valid_utf8(text), F.lit(REJECT_REASONS[1]))
-        .when(x.isNull() | x[CORRUPT].isNotNull(), F.lit(REJECT_REASONS[2]))
-        .when(~text.rlike(ROOT_PATTERN), F.lit(REJECT_REASONS[3]))
+        .when(root.isNull() | root[CORRUPT].isNotNull(), F.lit(REJECT_REASONS[2]))
+        .when(~document.rlike(ROOT_PATTERN), F.lit(REJECT_REASONS[3]))
+        .when(~F.coalesce(alone, F.lit(False)), F.lit(REJECT_REASONS[2]))
         .when(
             _any_null([x[f] for f in REQUIRED_FIELDS]),
             F.lit(REJECT_REASONS[4]),

@@ -71,6 +71,8 @@ def split_date_ranges(
     mi0 = F.year(s) * 12 + F.month(s) - 1
     mi_end = F.year(e) * 12 + F.month(e) - 1
     day_count = F.datediff(e, s)
+    # A step past the end date makes one chunk, so it needn't be longer than the range.
+    n = F.least(n, F.greatest(F.lit(1), F.when(u == "MONTHS", mi_end + 1 - mi0).otherwise(day_count)))
     chunks_days = F.greatest(F.lit(1), F.ceil(day_count / n)).cast("int")
     chunks_months = F.greatest(F.lit(1), F.ceil((mi_end + 1 - mi0) / n)).cast("int")
     planned = valid.select(

@@ -25,9 +25,6 @@ DEFAULT_AS_OF_VERSION = 1530403200000
 DEFAULT_CHANGES_FROM = 1525132800000
 DEFAULT_CHANGES_TO = 1538352000000
 
-# Versions of a cell kept when the log is compacted.
-DEFAULT_RETAINED_VERSIONS = 3
-
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLE)
@@ -74,7 +71,10 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("balance",)) -> DataFrame:
     """Whole-table scan of current values, projected to ``columns``."""
-    return versions.latest_values(read_log(spark, data_dir), columns).select(*columns)
+    log = read_log(spark, data_dir)
+    values = [c for c in dict.fromkeys(columns) if c != "row_key"]
+    current = versions.latest_values(log, values) if values else log.select("row_key").distinct()
+    return current.select(*columns)
 
 
 def filter_key_prefix(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
@@ -183,11 +183,14 @@ def snapshot_current_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.snapshot_mismatch(read_log(spark, data_dir))
 
 
-def compact_position_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_RETAINED_VERSIONS) -> DataFrame:
-    """The change log with only the ``n`` newest versions of every cell
-    kept, written as a new log; current values, the snapshot and recent
-    history read the same from it."""
-    compacted = versions.retain_versions(read_log(spark, data_dir), n)
+def compact_position_log(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """The change log without replayed writes, written as a new log. Every
+    read, also as of an old version, gives the same from it.
+
+    With ``n``, only the ``n`` newest versions of every cell are kept, and
+    reads as of versions before those differ."""
+    log = read_log(spark, data_dir)
+    compacted = log.distinct() if n is None else versions.retain_versions(log, n)
     return write_table(compacted, f"{run_dir(spark, 'compact_position_log')}/log")
 
 
@@ -334,18 +337,4 @@ SELECT l.rowKey, l.batch_id, s.accountKey, s.balance, s.units
 FROM position_lookups l LEFT JOIN snapshot s ON l.rowKey = s.row_key"""
 
 COMPACT_POSITION_LOG_SQL = """
-WITH cells AS (
-  SELECT row_key, version, seq, 'accountKey' AS q, accountKey AS v FROM position_writes WHERE accountKey IS NOT NULL
-  UNION ALL SELECT row_key, version, seq, 'balance', balance FROM position_writes WHERE balance IS NOT NULL
-  UNION ALL SELECT row_key, version, seq, 'units', units FROM position_writes WHERE units IS NOT NULL
-  UNION ALL SELECT row_key, version, seq, '', CAST(NULL AS VARCHAR) FROM position_writes
-), ranked AS (
-  SELECT *, dense_rank() OVER (PARTITION BY row_key, q ORDER BY version DESC, seq DESC) AS r FROM cells
-)
-SELECT row_key, version, seq,
-  max(v) FILTER (WHERE q = 'accountKey') AS accountKey,
-  max(v) FILTER (WHERE q = 'balance') AS balance,
-  max(v) FILTER (WHERE q = 'units') AS units
-FROM ranked
-WHERE (q <> '' AND r <= 3) OR (q = '' AND r = 1)
-GROUP BY row_key, version, seq"""
+SELECT DISTINCT row_key, version, seq, accountKey, balance, units FROM position_writes"""

@@ -49,7 +49,10 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_message_stream(spark: SparkSession, data_dir: str, job: str, gate_prefix: str | None = None) -> PositionStream:
     """Run the message pipeline over the whole topic, with the position
-    table seeded from the change log for the gate."""
+    table seeded from the change log for the gate (default prefix: the
+    busiest account of the change log)."""
+    if gate_prefix is None:
+        gate_prefix = busiest_account(read_log(spark, data_dir))
     pipeline = PositionStream(run_dir(spark, job), ACCOUNT_TOPIC, gate_prefix)
     run_position_stream(_records(spark, data_dir), pipeline, position_table=read_log(spark, data_dir))
     return pipeline
@@ -61,9 +64,7 @@ def stream_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_position_snapshot(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
-    """Serving snapshot fed by the stream behind the existence gate
-    (default prefix: the busiest account of the change log)."""
-    prefix = busiest_account(read_log(spark, data_dir)) if prefix is None else prefix
+    """Serving snapshot fed by the stream behind the existence gate."""
     return run_message_stream(spark, data_dir, "stream_position_snapshot", prefix).snapshot(spark)
 
 

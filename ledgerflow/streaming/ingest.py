@@ -81,8 +81,7 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
 class PositionStream:
     """Folders of one pipeline: its checkpoint and its output logs.
 
-    The object also remembers, for the run in progress, what the existence
-    gate has seen (see :meth:`_gate_open`); a new object starts afresh.
+    The existence gate's decision is kept there too (see :meth:`_gate_open`).
     """
 
     root: str
@@ -91,8 +90,7 @@ class PositionStream:
     # Compact every this many batches while the stream runs (None: only
     # when :meth:`compact` is called).
     compact_every: int | None = None
-    _gate_seen_open: bool = field(default=False, init=False, repr=False, compare=False)
-    _log_checked: bool = field(default=False, init=False, repr=False, compare=False)
+    _gate: bool | None = field(default=None, init=False, repr=False, compare=False)
     _last_batch: int | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
@@ -238,10 +236,7 @@ class PositionStream:
     # Writing one micro-batch -------------------------------------------
 
     def begin_run(self) -> None:
-        """Forget what the gate saw (a new run may seed a different table)
-        and which batch was last written."""
-        self._gate_seen_open = False
-        self._log_checked = False
+        """Forget which batch was last written."""
         self._last_batch = None
 
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
@@ -288,27 +283,22 @@ class PositionStream:
             self.compact(spark, batch_id - 1)
 
     def _gate_open(self, spark: SparkSession, position_table: DataFrame | None, batch_id: int) -> bool:
-        """The gate checks the position table: the seeded rows, then the
-        keys the stream has upserted so far (this batch included).
-
-        Keys are only ever added to the table, so an open gate stays open.
-        The seeded table and the batches written before this run started
-        are checked once, at the first batch; later batches check only the
-        updates they wrote themselves, so the check does not grow with the
-        number of batches the stream has run.
+        """Whether the position table that was seeded before the stream has a
+        key with the prefix.
+
+        The first batch decides and writes the decision beside the logs; all
+        later batches and runs read it, so the snapshot depends neither on
+        batch boundaries nor on what the stream itself writes.
         """
-        prefix = self.gate_prefix
-        if prefix is None or self._gate_seen_open:
+        if self.gate_prefix is None:
             return True
-        if self._log_checked:
-            opened = gate_open(spark.read.parquet(self.batch_path("position_updates", batch_id)), prefix)
-        else:
-            opened = (position_table is not None and gate_open(position_table, prefix)) or gate_open(
-                self._resolvable(spark, "position_updates"), prefix
-            )
-            self._log_checked = True
-        self._gate_seen_open = opened
-        return opened
+        if self._gate is None:
+            path = f"{self.root}/gate"
+            if batch_id == 0:
+                opened = position_table is not None and gate_open(position_table, self.gate_prefix)
+                spark.range(1).select(F.lit(opened).alias("open")).write.mode("overwrite").parquet(path)
+            self._gate = spark.read.parquet(path).first()["open"]
+        return self._gate
 
 
 def run_position_stream(

@@ -54,6 +54,10 @@ def broker_stream(
     )
 
 
+# Spark skips files this much older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
+
 def record_file_stream(
     spark: SparkSession,
     path: str,
@@ -64,12 +68,13 @@ def record_file_stream(
     """Stream Parquet files of broker records found at ``path`` (a folder or
     a glob). Every file present when the query first starts is read, which
     is the earliest offset of this source; files added later arrive in later
-    batches.
+    batches, however old they are: the query remembers each file it has read
+    instead of skipping files by age.
 
     A micro-batch takes files up to ``max_bytes_per_trigger`` bytes (at
     least one file), or exactly ``max_files_per_trigger`` files when that is
     given instead."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:

@@ -110,3 +110,12 @@ def test_long_ranges_span_several_blocks(spark):
     want = sorted(expected(rows))
     assert sum(1 for w in want if w[0] == 1) > 2 * D.CHUNKS_PER_BLOCK
     assert sorted(spark_rows(D.split_date_ranges(df))) == want
+
+
+def test_a_step_past_the_end_makes_one_chunk(spark):
+    rows = [(i, dt.date(2018, 1, 1), dt.date(2018, 3, 1), step, unit) for i, (step, unit) in enumerate(
+        (step, unit) for step in (59, 200_000_000, 2_147_483_647) for unit in ("DAYS", "MONTHS")
+    )]
+    ranges = spark.createDataFrame(rows, "range_id long, startDate date, endDate date, step int, unit string")
+    got = {tuple(r) for r in D.split_date_ranges(ranges).collect()}
+    assert got == {(i, 1, dt.date(2018, 1, 1), dt.date(2018, 3, 1)) for i in range(len(rows))}

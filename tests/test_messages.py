@@ -10,6 +10,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerflow.functions.messages import parse_messages
 from ledgerflow.plans import messages as M
 from ledgerflow.plans.positions import busiest_account, read_log
 from tests.compare import spark_rows
@@ -147,3 +148,33 @@ def test_busiest_account_is_a_written_account(spark, small):
     log = read_log(spark, small)
     acct = busiest_account(log)
     assert log.where(log.accountKey == acct).count() > 0
+
+
+def _one(spark, value: str):
+    records = spark.createDataFrame([(bytearray(value.encode()),)], "value binary")
+    return parse_messages(records).select("valid", "accountKey").first()
+
+
+GOOD = "<account><accountKey>7</accountKey><amount>1</amount><date>07-Mar-16</date></account>"
+
+
+@pytest.mark.parametrize(
+    "value, valid",
+    [
+        (GOOD + "\n<!-- end -->", True),
+        ("<?audit on?>" + GOOD, True),
+        ("\ufeff" + GOOD, True),
+        (" " * 300_000 + GOOD, True),
+        ("<!--" + "a-" * 150_000 + "x-->" + GOOD, True),
+        ("<!-- x -->" * 20_000 + GOOD, True),
+        (GOOD + "text", False),
+        (GOOD + GOOD, False),
+        (GOOD + "<open>", False),
+        (GOOD.replace("accountKey", "ACCOUNTKEY"), False),
+        ("<acct/>" + GOOD, False),
+    ],
+    ids=["comment after", "instruction", "byte order mark", "blanks", "long comment", "many comments", "text after", "two roots", "unclosed after", "other case", "root after another"],
+)
+def test_message_validity(spark, value, valid):
+    # Messages made up for the test, some deliberately broken.
+    assert _one(spark, value)["valid"] is valid

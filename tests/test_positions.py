@@ -37,3 +37,9 @@ def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_scan_returns_the_key(spark, small):
+    keys = {r[0] for r in P.scan_table(spark, small, ["row_key"]).collect()}
+    both = P.scan_table(spark, small, ["row_key", "balance"])
+    assert both.columns == ["row_key", "balance"] and {r[0] for r in both.collect()} == keys

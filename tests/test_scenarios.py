@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 import os
 import tempfile
 
@@ -29,7 +30,7 @@ from ledgerflow.streaming.sources import RECORD_SCHEMA, record_file_stream
 from tests.compare import spark_rows
 
 LOG = "row_key string, version long, seq long, accountKey string, balance string, units string"
-ACCOUNT = "10100002899999"
+ACCOUNT = "88213004417"
 
 
 def scratch() -> str:
@@ -52,87 +53,87 @@ def salted_log(spark, writes, first_seq=0):
 
 def test_newest_version_wins(spark):
     log = spark.createDataFrame(
-        [("rowKey1", 200, 2, "A", "110", "0"), ("rowKey1", 100, 1, "A", "100", "0")], LOG
+        [("41_02-Feb-16", 200, 2, "A", "73.25", "0"), ("41_02-Feb-16", 100, 1, "A", "61.50", "0")], LOG
     )
-    got = spark_rows(scans.filter_key_prefix(log, "rowKey1", ("balance",)).select("balance"))
-    assert got == [("110",)]
+    got = spark_rows(scans.filter_key_prefix(log, "41_02-Feb-16", ("balance",)).select("balance"))
+    assert got == [("73.25",)]
 
 
 def test_equality_filter_over_key_ranges(spark):
     data_dir = scratch()
-    log = salted_log(spark, [(ACCOUNT, "19-Aug-14", "100"), (ACCOUNT, "20-Aug-15", "110"), (ACCOUNT, "21-Aug-15", "100")])
+    log = salted_log(spark, [(ACCOUNT, "03-Feb-17", "61.50"), (ACCOUNT, "11-Jun-16", "73.25"), (ACCOUNT, "12-Jun-16", "61.50")])
     log.write.parquet(os.path.join(data_dir, "position_writes.parquet"))
-    per_range = loads.scan_key_ranges(spark, data_dir, {"balance": "100"}).collect()
+    per_range = loads.scan_key_ranges(spark, data_dir, {"balance": "61.50"}).collect()
     assert len(per_range) == 20
     assert sum(r["matches"] for r in per_range) == 2
     assert sum(r["rows"] for r in per_range) == 3
 
 
 def test_lookup_by_hashed_keys(spark):
-    accounts = spark.createDataFrame([(f"101000028999{i}",) for i in range(1, 1001)], "accountKey string")
+    accounts = spark.createDataFrame([(f"5530{i}",) for i in range(400)], "accountKey string")
     log = accounts.select(
-        keys.hashed_key("accountKey", F.lit("19-Aug-14")).alias("row_key"),
+        keys.hashed_key("accountKey", F.lit("03-Feb-17")).alias("row_key"),
         F.lit(1).cast("long").alias("version"),
         F.lit(1).cast("long").alias("seq"),
         "accountKey",
-        F.lit("100").alias("balance"),
+        F.lit("61.50").alias("balance"),
         F.lit("0").alias("units"),
     )
-    first = log.where(F.col("accountKey") == "1010000289991").select("row_key").first()[0]
-    assert first == "5546B15001C20FF796F57A74BF0F4F41_1010000289991_19-Aug-14"
+    first = log.where(F.col("accountKey") == "55301").select("row_key").first()[0]
+    assert first == hashlib.md5(b"55301").hexdigest().upper() + "_55301_03-Feb-17"
     requests = log.select(F.col("row_key").alias("rowKey"))
     found = lookups.lookup_by_keys(log, requests)
-    assert found.count() == 1000
-    assert found.select("acctKey").distinct().count() == 1000
-    assert found.where(F.col("balance") != "100").count() == 0
+    assert found.count() == 400
+    assert found.select("acctKey").distinct().count() == 400
+    assert found.where(F.col("balance") != "61.50").count() == 0
 
 
 def test_bulk_write_keeps_every_row(spark):
     path = os.path.join(scratch(), "log")
-    seed = [(f"{ACCOUNT}{i:03d}", "19-Aug-14", "100") for i in range(100)]
-    bulk = [(ACCOUNT, "19-Aug-14", str(b)) for b in range(200, 301)]
+    seed = [(f"{ACCOUNT}{i:03d}", "03-Feb-17", "61.50") for i in range(40)]
+    bulk = [(ACCOUNT, "03-Feb-17", str(b)) for b in range(7000, 7060)]
     append_table(salted_log(spark, seed), path)
     append_table(salted_log(spark, bulk, first_seq=1000), path)
     current = versions.latest_values(spark.read.parquet(path))
-    assert current.count() == 201
+    assert current.count() == 100
 
     def matches(balance):
         return scans.count_matches(scans.filter_columns_equal(current, {"balance": balance})).first()[0]
 
-    assert (matches("100"), matches("250"), matches("120")) == (100, 1, 0)
+    assert (matches("61.50"), matches("7050"), matches("9")) == (40, 1, 0)
 
 
 def test_account_and_date_reads_with_salted_writes(spark):
     once = os.path.join(scratch(), "log")
-    append_table(salted_log(spark, [(ACCOUNT, "19-Aug-14", "100")]), once)
-    assert scans.account_date_positions(spark.read.parquet(once), ACCOUNT, "19-Aug-14").count() == 1
+    append_table(salted_log(spark, [(ACCOUNT, "03-Feb-17", "61.50")]), once)
+    assert scans.account_date_positions(spark.read.parquet(once), ACCOUNT, "03-Feb-17").count() == 1
 
     twice = os.path.join(scratch(), "log")
-    append_table(salted_log(spark, [(ACCOUNT, "19-Aug-14", "100")]), twice)
-    append_table(salted_log(spark, [(ACCOUNT, "19-Aug-14", "100")], first_seq=1), twice)
-    assert scans.account_date_positions(spark.read.parquet(twice), ACCOUNT, "19-Aug-14").count() == 2
+    append_table(salted_log(spark, [(ACCOUNT, "03-Feb-17", "61.50")]), twice)
+    append_table(salted_log(spark, [(ACCOUNT, "03-Feb-17", "61.50")], first_seq=1), twice)
+    assert scans.account_date_positions(spark.read.parquet(twice), ACCOUNT, "03-Feb-17").count() == 2
 
 
 def test_account_and_instrument_reads(spark):
     log = spark.createDataFrame(
-        [("1001_inst1_1/1/2018", 1, 1, "1001_inst1", "100", "0"), ("1001_inst1_2/1/2018", 1, 2, "1001_inst1", "102", "0")],
+        [("730_INS4_05-May-16", 1, 1, "730_INS4", "61.50", "0"), ("730_INS4_06-May-16", 1, 2, "730_INS4", "64.00", "0")],
         LOG,
     )
-    assert scans.account_positions(log, "1001_inst1").count() == 2
-    day = spark_rows(scans.account_date_positions(log, "1001_inst1", "2/1/2018").select("balance"))
-    assert day == [("102",)]
+    assert scans.account_positions(log, "730_INS4").count() == 2
+    day = spark_rows(scans.account_date_positions(log, "730_INS4", "06-May-16").select("balance"))
+    assert day == [("64.00",)]
 
 
 def test_xml_stream_fills_table_and_snapshot(spark):
     start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
-    for i in range(1, 11):
+    for i in range(1, 8):
         value = (
-            f"<account><num>{i}</num><accountKey>{ACCOUNT}</accountKey><amount>{1000 + 100 * i}</amount>"
-            f"<accountType>SAVINGS</accountType><date>{i}-1-2018</date><time>{i}:00</time></account>"
+            f"<account><num>{i}</num><accountKey>{ACCOUNT}</accountKey><amount>{250 * i * i}</amount>"
+            f"<accountType>MARGIN</accountType><date>{i + 9}-4-2017</date><time>08:{i:02d}</time></account>"
         )
         rows.append({
-            "key": f"key{i % 2}".encode(), "value": value.encode(), "topic": "financials", "partition": 0,
+            "key": f"k{i % 3}".encode(), "value": value.encode(), "topic": "ledger.test", "partition": 0,
             "offset": i, "timestamp": start + dt.timedelta(minutes=i), "timestampType": 0,
         })
     schema = pa.schema(
@@ -145,25 +146,26 @@ def test_xml_stream_fills_table_and_snapshot(spark):
     topic = scratch()
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(topic, "records.parquet"))
 
-    pipeline = PositionStream(scratch(), topic="financials", gate_prefix=ACCOUNT)
-    run_position_stream(record_file_stream(spark, topic), pipeline)
+    pipeline = PositionStream(scratch(), topic="ledger.test", gate_prefix=ACCOUNT)
+    seeded = spark.createDataFrame([(f"{ACCOUNT}_01-Apr-17",)], "row_key string")
+    run_position_stream(record_file_stream(spark, topic), pipeline, position_table=seeded)
     table = pipeline.positions(spark).where(F.col("row_key").startswith(ACCOUNT))
-    assert sorted(int(r["balance"]) for r in table.collect()) == list(range(1100, 2001, 100))
+    assert sorted(int(r["balance"]) for r in table.collect()) == [250 * i * i for i in range(1, 8)]
     snapshot = pipeline.snapshot(spark).collect()
-    assert len(snapshot) == 10 and {r["units"] for r in snapshot} == {""}
+    assert len(snapshot) == 7 and {r["units"] for r in snapshot} == {""}
 
 
 def test_symmetric_difference(spark):
-    a = spark.createDataFrame([(1, "ABC"), (2, "XYZ")], "number int, text string")
-    b = spark.createDataFrame([(2, "XYZ"), (3, "LMN")], "number int, text string")
-    assert set(spark_rows(sets.diff_symmetric(a, b))) == {(1, "ABC"), (3, "LMN")}
+    a = spark.createDataFrame([(1, "north"), (2, "east")], "number int, text string")
+    b = spark.createDataFrame([(2, "east"), (3, "south")], "number int, text string")
+    assert set(spark_rows(sets.diff_symmetric(a, b))) == {(1, "north"), (3, "south")}
 
 
 def test_filtered_import_writes_one_avro_file(spark):
     employees = spark.createDataFrame(
-        [(1, "FirstName"), (2, "FirstName1"), (3, "FirstName2")], "emp_id long, name string"
+        [(1, "Ada"), (2, "Tomas"), (3, "Noor")], "emp_id long, name string"
     )
-    query = employees.where(F.col("name") == "FirstName2").select("name")
+    query = employees.where(F.col("name") == "Noor").select("name")
     # One split over the name column, read as one frame with a partition per
     # condition (as a split import reads them): every row once, NULLs included.
     parts = [query.where(cond).coalesce(1) for cond in split_conditions("name", [])]
@@ -171,4 +173,4 @@ def test_filtered_import_writes_one_avro_file(spark):
     write_avro(upper_case_fields(functools.reduce(DataFrame.unionByName, parts)), target)
     files = [f for f in os.listdir(target) if f.endswith(".avro")]
     assert len(files) == 1
-    assert spark_rows(read_avro(spark, target)) == [("FirstName2",)]
+    assert spark_rows(read_avro(spark, target)) == [("Noor",)]

@@ -156,9 +156,11 @@ def _message(account: str, amount: str) -> bytes:
     ).encode()
 
 
-def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
+@pytest.mark.parametrize("per_batch", [1, 3])
+@pytest.mark.parametrize("prefix, accounts", [("777", set()), ("555", {"100", "777", "200", "300"})])
+def test_gate_checks_the_seeded_table_only(spark, prefix, accounts, per_batch):
     # Accounts and amounts made up for the test. Account 777 is absent from
-    # the seeded table and first arrives in the second file.
+    # the seeded table and arrives in the stream; one file is 8 days older.
     schema = RECORDS
     files = [[("100", "1.00")], [("777", "2.00"), ("200", "3.00")], [("300", "4.00")]]
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -175,17 +177,17 @@ def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
             offset += 1
         path = os.path.join(staging, f"records-{i}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
-        os.utime(path, (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
+        written = 1_600_000_000 + (-8 * 86_400 if i == 2 else i * 60)
+        os.utime(path, (written, written))
 
     seeded = spark.createDataFrame([("555_07-Mar-16",)], "row_key string")
-    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), gate_prefix="777")
-    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), pipeline, position_table=seeded)
-    assert len(os.listdir(pipeline.log_path("snapshot_puts"))) == 3
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), gate_prefix=prefix)
+    run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=per_batch), pipeline, position_table=seeded)
     got = {r["id"] for r in pipeline.snapshot(spark).collect()}
-    assert got == {"777_07-Mar-16", "200_07-Mar-16", "300_07-Mar-16"}
+    assert got == {f"{account}_07-Mar-16" for account in accounts}
 
-    # A new run over the same folders checks every batch written before it.
-    resumed = PositionStream(pipeline.root, gate_prefix="777")
+    # A new run over the same folders keeps the decision.
+    resumed = PositionStream(pipeline.root, gate_prefix=prefix)
     late = [{
         "key": None, "value": _message("400", "5.00"), "topic": "ledger.accounts", "partition": 0,
         "offset": offset, "timestamp": start + dt.timedelta(minutes=offset), "timestampType": 0,
@@ -193,7 +195,7 @@ def test_gate_opens_when_the_stream_writes_the_first_matching_key(spark):
     pq.write_table(pa.Table.from_pylist(late, schema=schema), os.path.join(staging, "records-3.parquet"))
     run_position_stream(record_file_stream(spark, staging, max_files_per_trigger=1), resumed, position_table=seeded)
     got = {r["id"] for r in resumed.snapshot(spark).collect()}
-    assert got == {"777_07-Mar-16", "200_07-Mar-16", "300_07-Mar-16", "400_07-Mar-16"}
+    assert got == {f"{account}_07-Mar-16" for account in accounts | ({"400"} if accounts else set())}
 
 
 def test_compacted_read_equals_reading_every_batch(spark, folder):
