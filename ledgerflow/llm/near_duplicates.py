@@ -9,8 +9,10 @@ reaches the threshold, and these are verified on the n-grams themselves.
 Points of unrelated texts lie too close together for boxes alone to part
 them across machines, so the hash groups also say what to compare: two
 similar documents differ in fewer n-grams than there are groups, so they
-agree wholly in one group at least. Documents with an equal group go to the
-same task, and the trees are built there.
+agree wholly in one group at least. Documents with an equal group meet in a
+task, which compares their points: a passage that many texts hold gives them
+equal groups, but leaves their points apart. The trees are built over what
+that leaves connected.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ COORDINATES = 256
 LEAF = 32
 #: Documents and n-grams that one task compares with as many others at most.
 TASK_DOCUMENTS, TASK_SHINGLES = 2000, 2_000_000
+#: Points that one task compares within their groups at most.
+TASK_POINTS = 20_000
 
 Ratio = tuple[int, int]
 
@@ -95,9 +99,21 @@ def set_ids(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(sums[docs[1:]] - sums[docs[:-1]] + np.diff(docs).astype(np.uint64)).view(np.int64)
 
 
+def count_points(hashes: np.ndarray, docs: np.ndarray) -> pa.Array:
+    """Each set's point: a byte for each of its 16 to 256 hash groups, about
+    eight hashes a group. Larger sets fill more; a full byte stays 255."""
+    n = np.diff(docs)
+    groups = 1 << np.clip(np.ceil(np.log2(np.maximum(n, 1) / 8)), 4, 8).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(groups)])
+    doc = np.repeat(np.arange(len(n)), n)
+    cell = offsets[doc] + (hashes & (groups[doc] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cell, minlength=offsets[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(counts)])
+
+
 def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
     """doc_id, n_shingles, set_id (a hash of the set, NULL if empty), the
-    set's signatures, and how many a similar set shares at least."""
+    set's signatures, how many a similar set shares at least, and its point."""
     part, whole = least
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +130,12 @@ def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
                     pa.array(set_ids(hashes, at), mask=n == 0),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures[order].view(np.int64))),
                     pa.array(spare_groups((whole - part) * 2 * n // (whole + part))),
+                    count_points(hashes, at),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "long")
-    schema = schema.add("signatures", ArrayType(LongType())).add("least_shared", "long")
+    schema = schema.add("signatures", ArrayType(LongType())).add("least_shared", "long").add("point", "binary")
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -138,6 +155,73 @@ def _signature_pairs(sets: DataFrame, bits: np.ndarray) -> DataFrame:
     return sets.where("set_id is not null").select("set_id", "signatures", "least_shared").mapInArrow(pairs, "key long, value long, least long")
 
 
+def link_points(sizes: np.ndarray, points: list[bytes], least: Ratio) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which may be similar by their points.
+
+    Each set is compared with those that nothing is linked to yet, so many
+    near copies cost little more than one pass.
+    """
+    part, whole = least
+    groups = min(map(len, points))
+    # Low bits choose the group, so a longer point folds onto a shorter one.
+    counts = np.array([np.frombuffer(p, np.uint8).reshape(-1, groups).sum(0, dtype=np.uint16) for p in points])
+    # A full byte stands for any number, so it mustn't lower the bound.
+    counts[[b"\xff" in p for p in points]] = np.iinfo(np.uint16).max
+    links, reached = [], []
+    rest, left = np.arange(len(points)), counts
+    while len(rest):
+        if not reached:
+            reached, rest, left = [rest[0]], rest[1:], left[1:]
+        i = reached.pop()
+        bound = np.minimum(left, counts[i]).sum(1, dtype=np.int64)
+        near = bound * (whole + part) >= part * (sizes[rest] + sizes[i])
+        if near.any():
+            links += [(int(i), int(j)) for j in rest[near]]
+            reached += rest[near].tolist()
+            rest, left = rest[~near], left[~near]
+    return links
+
+
+def _likely_links(hits: DataFrame, points: DataFrame, least: Ratio, work_path: str) -> DataFrame:
+    """Links (a, b) that connect all sets which have a signature in common
+    and may be similar by their points. ``hits`` has the signatures (key) of
+    each set (value), ``points`` each set's size and point.
+
+    Of signatures that the very same sets have, one is looked at. Sets with
+    a very common one are parted, and any two parts meet in a task.
+    """
+    held = hits.groupBy("key").agg(
+        F.count(F.lit(1)).alias("m"), F.min("value").alias("low"), F.max("value").alias("high"), F.bit_xor(F.xxhash64("value")).alias("all")
+    )
+    keys = held.where("low <> high").groupBy("m", "low", "high", "all").agg(F.min("key").alias("key"))
+    keys = write_table(keys.select("key", "m"), f"{work_path}/common")
+    tasks = F.lit(keys.agg(F.ceil(F.sum("m") / TASK_POINTS)).first()[0] or 1)
+    parts = F.ceil(F.col("m") * 2 / TASK_POINTS).cast("int")
+    side = F.pmod(F.xxhash64("value"), parts).cast("int")
+    # Parts x and y of a signature meet in task (key, x, y); signatures of one part share tasks.
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    rows = hits.join(keys, "key").select("key", "value", parts.alias("parts"), side.alias("side"), other.alias("other"))
+    x, y = F.least("side", "other"), F.greatest("side", "other")
+    rows = rows.select(
+        "key", "value", F.when(F.col("parts") == 1, F.pmod("key", tasks)).otherwise(F.col("key")).alias("task_a"),
+        F.when(F.col("parts") == 1, -1).otherwise(x * 1_000_000 + y).cast("long").alias("task_b"),
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        keys, values, sizes = (np.asarray(table[name]) for name in ("key", "value", "n"))
+        points = table["point"].to_pylist()
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])).tolist()
+        pairs = set()
+        for begin, end in zip(begins, [*begins[1:], len(keys)], strict=True):
+            found = link_points(sizes[begin:end], points[begin:end], least) if end - begin > 1 else []
+            pairs.update((values[begin + i], values[begin + j]) for i, j in found)
+        a, b = np.array(list(pairs), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return rows.join(points, "value").groupBy("task_a", "task_b").applyInArrow(compare, "a long, b long")
+
+
 class SetTree:
     """An R-tree of two levels over the group counts of sets: leaves of
     neighbouring sizes and counts, each with a box."""
@@ -259,9 +343,9 @@ def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, lea
     # A set with fewer common signatures has no similar one, and would only tie unrelated groups together.
     enough = hits.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least")
     hits = write_table(hits.join(enough.select("value"), "value", "left_semi").select("key", "value"), f"{work_path}/likely")
-    maybe = hits.join(shared_keys(hits, f"{work_path}/firsts"), "key").where(F.col("value") != F.col("first"))
-    maybe = maybe.select(F.col("value").alias("a"), F.col("first").alias("b"))
-    rough = connected_components(maybe, f"{work_path}/rough")
+    points = sets.where("set_id is not null").select(F.col("set_id").alias("value"), F.col("n_shingles").alias("n"), "point")
+    points = points.dropDuplicates(["value"])
+    rough = connected_components(_likely_links(hits, points, least, work_path), f"{work_path}/rough")
     # Each candidate set's group, with one document for its text.
     ids = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     heads = rough.select(F.col("component").alias("id"), "component").distinct()
