@@ -31,6 +31,9 @@ BASE_SETTINGS: dict[str, str] = {
     # A lookup semi-joins the whole log with the requested keys; a runtime
     # bloom filter built from the keys prunes log rows before the shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Trim ranking windows before their shuffle whatever number of versions
+    # is asked for; by default Spark stops doing so above 1000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     "spark.sql.session.timeZone": "UTC",
 }
 

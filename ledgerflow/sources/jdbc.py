@@ -24,13 +24,14 @@ def _quote(value: str) -> str:
 def split_conditions(column: str, boundaries: Sequence[str]) -> list[str]:
     """Disjoint SQL conditions covering every value of a text column.
 
-    ``boundaries`` must be sorted and distinct; ``n`` boundaries give
+    ``boundaries`` must be distinct and in the order in which the database
+    compares text, which may not be Python's; ``n`` boundaries give
     ``n + 2`` conditions: below the first, between neighbours, from the
     last on, and NULL.
     """
     bounds = list(boundaries)
-    if bounds != sorted(set(bounds)):
-        raise ValueError("boundaries must be sorted and distinct")
+    if len(set(bounds)) < len(bounds):
+        raise ValueError("boundaries must be distinct")
     if not bounds:
         return [f"{column} IS NOT NULL", f"{column} IS NULL"]
     conds = [f"{column} < {_quote(bounds[0])}"]
@@ -71,8 +72,8 @@ def read_query_split(
             f"FROM (SELECT DISTINCT {column} FROM ({query}) q WHERE {column} IS NOT NULL) d"
         )
         picks = " OR ".join(f"r = FLOOR(n * {i} / {splits}) + 1" for i in range(1, splits))
-        sample = read_query(spark, url, f"SELECT v FROM ({ranked}) t WHERE {picks}", props)
-        bounds = sorted({r[0] for r in sample.collect()})
+        sample = read_query(spark, url, f"SELECT v, r FROM ({ranked}) t WHERE {picks}", props)
+        bounds = [row[0] for row in sorted(sample.collect(), key=lambda row: row[1])]
     table = f"({query}) import_source"
     return spark.read.jdbc(url, table, predicates=split_conditions(column, bounds), properties=props)
 

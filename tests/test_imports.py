@@ -52,7 +52,9 @@ def test_split_conditions_cover_every_row_once(spark, small, bounds):
 def test_split_conditions_quote_and_validate():
     assert split_conditions("name", ["O'Brien"])[0] == "name < 'O''Brien'"
     with pytest.raises(ValueError):
-        split_conditions("name", ["b", "a"])
+        split_conditions("name", ["a", "b", "a"])
+    # A database that ignores case sorts "a" before "B".
+    assert split_conditions("name", ["a", "B"])[1] == "name >= 'a' AND name < 'B'"
 
 
 def test_failing_import_raises_and_writes_nothing(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerflow import settings
 from ledgerflow.operators import versions
 from ledgerflow.plans import cells, dates, extracts, keys, loads, messages, positions
 
@@ -68,6 +69,17 @@ def test_rankings_are_trimmed_before_the_shuffle(spark, small):
         assert plan.count("WindowGroupLimit") == 2
 
 
+def test_settings_trim_rankings_of_any_depth(spark, small):
+    name = "spark.sql.optimizer.windowGroupLimitThreshold"
+    spark.conf.set(name, settings.scale_settings()[name])
+    try:
+        log = positions.read_log(spark, small)
+        for df in (versions.version_history(log, 5000), versions.retain_versions(log, 5000)):
+            assert plan_text(df).count("WindowGroupLimit") == 2
+    finally:
+        spark.conf.unset(name)
+
+
 def test_range_layout_combines_keys_before_the_range_exchange(spark, small):
     rows = loads.hashed_positions(positions.read_log(spark, small), one_per_write=False)
     plan = plan_text(loads.key_range_layout(rows))
