@@ -55,19 +55,23 @@ def spare_groups(differ: np.ndarray) -> np.ndarray:
     return 3 + differ // 30
 
 
-def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tuple[np.ndarray, np.ndarray]:
-    """Document and signature of each hash group of each set.
+def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and signature of each hash group of each set, and how many
+    signatures each set shares at least with a similar one.
 
     Set i is ``hashes[docs[i]:docs[i + 1]]``, ascending. Sets of similarity
     ``least`` have a signature in common: those of a size class differ in
     fewer hashes than the class has groups. Each set has the signatures of
     its own class and, if a larger partner may be in the next, of that.
+    Groups that are empty in both sets agree too, but give a signature only
+    where they may be all that agree; elsewhere a set shares fewer for them.
     """
     part, whole = least
     n = np.diff(docs)
     limits = size_limits(least, int(n.max(initial=1)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
     found = []
+    shared = np.full(len(n), np.iinfo(np.int64).max)
     for step in (0, 1):
         own = np.searchsorted(limits, np.maximum(n, 1))
         kind = own + step
@@ -86,11 +90,12 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
         found.append((doc[begin], mix(sums[end] - sums[begin] + mix(salt[doc[begin]] + group[begin].astype(np.uint64)))))
         # Where empty groups may be all that agree, they count too.
         filled = np.bincount(doc[begin], minlength=len(n))
+        shared = np.where(meets, np.minimum(shared, np.maximum(spare - (groups - filled), 1)), shared)
         for i in np.flatnonzero(meets & (groups - filled >= spare)):
             empty = np.setdiff1d(np.arange(groups[i]), group[docs[i] : docs[i + 1]])
             found.append((np.full(len(empty), i), mix(mix(salt[i] + empty.astype(np.uint64)))))
     rows, signatures = (np.concatenate(x) for x in zip(*found, strict=True))
-    return rows, signatures
+    return rows, signatures, shared
 
 
 def set_ids(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -114,14 +119,13 @@ def count_points(hashes: np.ndarray, docs: np.ndarray) -> pa.Array:
 def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
     """doc_id, n_shingles, set_id (a hash of the set, NULL if empty), the
     set's signatures, how many a similar set shares at least, and its point."""
-    part, whole = least
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 hashes, at = shingles(find_words(block), size)
                 n = np.diff(at)
-                rows, signatures = group_signatures(hashes, at, least)
+                rows, signatures, shared = group_signatures(hashes, at, least)
                 order = np.argsort(rows, kind="stable")
                 offsets = np.searchsorted(rows[order], np.arange(len(n) + 1)).astype(np.int32)
                 columns = [
@@ -129,7 +133,7 @@ def describe_sets(docs: DataFrame, size: int, least: Ratio) -> DataFrame:
                     pa.array(n),
                     pa.array(set_ids(hashes, at), mask=n == 0),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures[order].view(np.int64))),
-                    pa.array(spare_groups((whole - part) * 2 * n // (whole + part))),
+                    pa.array(shared),
                     count_points(hashes, at),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)

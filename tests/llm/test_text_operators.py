@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import archives, chat, contamination, language, merkle, near_duplicates, packing, quality, repeats, toxicity
+from ledgerflow.llm.words import find_words, shingles, text_blocks
 from ledgerflow.workspace import run_dir
 
 DOCS = "doc_id long, text string, lang string"
@@ -61,10 +62,43 @@ def test_similar_sets_share_signatures():
         a = random_.integers(0, 2**64, n, np.uint64)
         b = np.concatenate([a[: n - n * 8 // 100], random_.integers(0, 2**64, n * 8 // 100, np.uint64)])
         if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
-            rows, keys = near_duplicates.group_signatures(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, n, 2 * n]), (85, 100))
+            rows, keys, _ = near_duplicates.group_signatures(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, n, 2 * n]), (85, 100))
             assert len(np.intersect1d(keys[rows == 0], keys[rows == 1])) >= 3
 
 
+def one_word_edits(words):
+    for i in range(len(words) + 1):
+        yield [*words[:i], "added", *words[i:]]
+        if i < len(words):
+            yield [*words[:i], "changed", *words[i + 1 :]]
+            yield [*words[:i], *words[i + 1 :]]
+
+
+@pytest.mark.parametrize("size, part, whole", [(4, 85, 100), (5, 4, 5)])
+def test_short_texts_share_as_many_signatures_as_stated(size, part, whole):
+    similar = 0
+    for n in range(8, 41):
+        words = prose(300 + n, n).split()
+        texts = pa.array([" ".join(words), *map(" ".join, one_word_edits(words))])
+        (block,) = text_blocks(texts)
+        hashes, at = shingles(find_words(block), size)
+        rows, keys, least = near_duplicates.group_signatures(hashes, at, (part, whole))
+        first, *others = (set(hashes[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True))
+        for i, other in enumerate(others, 1):
+            if whole * len(first & other) >= part * len(first | other):
+                similar += 1
+                assert len(np.intersect1d(keys[rows == 0], keys[rows == i])) >= max(least[0], least[i]) >= 1
+    assert similar > 100
+
+
+@pytest.mark.parametrize("size, part, whole", [(4, 85, 100), (5, 4, 5)])
+def test_short_near_duplicates_link(spark, size, part, whole):
+    texts = [prose(400 + i, 8 + i % 33).split() for i in range(50)]
+    rows = [(2 * i + k, " ".join(words[: len(words) - k]), "aa") for i, words in enumerate(texts) for k in (0, 1)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS), run_dir(spark, "test"), size=size, least=(part, whole))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == brute_groups(rows, size, part, whole)
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     passage = prose(9, 80)
     rows = [(i, f"{prose(20 + i, 40)} {passage} {prose(40 + i, 40)}", "aa") for i in range(4)]
