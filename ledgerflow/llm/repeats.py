@@ -3,8 +3,10 @@
 Texts are cut into chunks of a few words where a gear rolling hash of the
 bytes before a word says so. Such cuts depend on the text around them alone,
 so a passage is cut alike wherever it stands and an insertion moves no cut
-but its own. Chunks are compared by digest across all documents; a run of
-chunks that an earlier document has too is removed if it is long enough.
+but its own. Neighbouring chunks are taken together in windows that are long
+enough to count, and these are compared by digest across all documents: what
+an earlier document's windows cover is removed. Single chunks say little, as
+common phrases of many documents add up to text that none of them holds.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.links import shared_keys
-from ledgerflow.llm.words import Texts, find_words, text_blocks
+from ledgerflow.llm.links import key_filter, may_hold, shared_keys
+from ledgerflow.llm.words import Texts, find_words, mix, text_blocks
 from ledgerflow.sources.tables import read_table
 from ledgerflow.workspace import run_dir
 
@@ -29,6 +31,10 @@ MOST_CHUNK_WORDS = 16
 #: text, so this is half of the 50 words from which passages count.
 LEAST_WORDS = 25
 
+# A random odd multiplier for a chunk's place in a window, and its inverse.
+_BASE = 0x9E3779B97F4A7C15
+_UNBASE = pow(_BASE, -1, 2**64)
+
 _GEAR = np.random.default_rng(20160622).integers(0, 2**32, 256, np.uint32)
 
 
@@ -54,36 +60,70 @@ def chunk_texts(block: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return words.start[first], last - first + 1, digest, docs
 
 
-def _chunk_pairs(docs: DataFrame) -> DataFrame:
-    """The distinct chunks of each document: key (digest), value (doc_id)."""
+def chunk_windows(words: np.ndarray, digest: np.ndarray, docs: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First chunk, end and digest of the windows of each document's chunks.
+
+    For each chunk there is the shortest window of ``least_words`` or more
+    that begins with it and the shortest that ends with it, so the windows
+    inside a run of chunks of that length cover it wholly.
+    """
+    n = len(words)
+    before = np.concatenate([[0], np.cumsum(words)])
+    doc = np.repeat(np.arange(len(docs) - 1), np.diff(docs))
+    ends = np.searchsorted(before, before[:-1] + least_words)
+    begins = np.searchsorted(before, before[1:] - least_words, "right") - 1
+    forward = np.flatnonzero(ends <= docs[doc + 1])
+    backward = np.flatnonzero(begins >= docs[doc])
+    backward = backward[ends[begins[backward]] != backward + 1]  # the others are there already
+    begin, end = np.concatenate([forward, begins[backward]]), np.concatenate([ends[forward], backward + 1])
+    power, inverse = (np.multiply.accumulate(np.full(n, base, np.uint64)) for base in (_BASE, _UNBASE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digest.view(np.uint64) * power)])
+    return begin, end, mix((sums[end] - sums[begin]) * inverse[begin]).view(np.int64)
+
+
+def _window_pairs(docs: DataFrame, least_words: int, bits: np.ndarray | None = None) -> DataFrame:
+    """The distinct windows of each document: key (digest), value (doc_id).
+    With ``bits``, those that pass this key filter."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for block in text_blocks(batch.column(1)):
-                _, _, digest, docs = chunk_texts(block)
-                own = np.repeat(ids[block.first : block.first + len(block)], np.diff(docs))
-                order = np.lexsort((own, digest))
-                digest, own = digest[order], own[order]
+                _, words, digest, docs = chunk_texts(block)
+                begin, _, key = chunk_windows(words, digest, docs, least_words)
+                own = ids[block.first + np.searchsorted(docs, begin, "right") - 1]
+                if shared.value is not None:
+                    kept = may_hold(shared.value, key)
+                    key, own = key[kept], own[kept]
+                order = np.lexsort((own, key))
+                key, own = key[order], own[order]
                 new = np.ones(len(own), bool)
-                new[1:] = (digest[1:] != digest[:-1]) | (own[1:] != own[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(digest[new]), pa.array(own[new])], ["key", "value"])
+                new[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(key[new]), pa.array(own[new])], ["key", "value"])
 
     return docs.select("_id", "text").mapInArrow(pairs, "key long, value long")
 
 
 def repeated_runs(block: Texts, repeated: dict[int, np.ndarray], least_words: int) -> dict[int, list[tuple[int, int]]]:
-    """For each document of a block with repeated digests: the byte ranges
-    of its runs of repeated chunks with ``least_words`` or more."""
+    """For each document of a block with repeated windows (digests): the
+    byte ranges that these cover."""
     starts, words, digest, docs = chunk_texts(block)
+    begin, end, key = chunk_windows(words, digest, docs, least_words)
+    order = np.argsort(begin, kind="stable")
+    begin, end, key = begin[order], end[order], key[order]
+    bounds = np.searchsorted(begin, docs)
     found: dict[int, list[tuple[int, int]]] = {}
     for doc, held in repeated.items():
-        own = slice(docs[doc], docs[doc + 1])
-        same = np.isin(digest[own], held).astype(np.int8)
-        turns = np.flatnonzero(np.diff(same, prepend=0, append=0))
-        edges = np.append(starts[own], block.offsets[doc + 1])
-        before = np.concatenate([[0], np.cumsum(words[own])])
-        runs = [(int(edges[a]), int(edges[b])) for a, b in turns.reshape(-1, 2) if before[b] - before[a] >= least_words]
+        own = slice(bounds[doc], bounds[doc + 1])
+        same = np.isin(key[own], held)
+        n = docs[doc + 1] - docs[doc]
+        opened = np.bincount(begin[own][same] - docs[doc], minlength=n + 1)
+        closed = np.bincount(end[own][same] - docs[doc], minlength=n + 1)
+        covered = (np.cumsum(opened - closed)[:n] > 0).astype(np.int8)
+        turns = np.flatnonzero(np.diff(covered, prepend=0, append=0))
+        edges = np.append(starts[docs[doc] : docs[doc + 1]], block.offsets[doc + 1])
+        runs = [(int(edges[a]), int(edges[b])) for a, b in turns.reshape(-1, 2)]
         if runs:
             found[doc] = runs
     return found
@@ -92,6 +132,7 @@ def repeated_runs(block: Texts, repeated: dict[int, np.ndarray], least_words: in
 def remove_repeats(docs: DataFrame, work_path: str, *, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the passages that a document
     with a smaller doc_id has too, and ``removed_chars``, their length.
+    A passage is ``least_words`` or more that stand together in both.
 
     Only whole runs of chunks go, so a few words of a shared passage may stay
     at either end. Rows with the same doc_id (or none) count as one document,
@@ -99,9 +140,8 @@ def remove_repeats(docs: DataFrame, work_path: str, *, least_words: int = LEAST_
     dropped; a column named removed_chars is replaced.
     """
     docs = docs.drop("removed_chars").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
-    pairs = _chunk_pairs(docs)
-    shared = shared_keys(pairs, f"{work_path}/shared")
-    later = pairs.join(shared, "key").where(F.col("value") != F.col("first"))
+    shared = shared_keys(_window_pairs(docs, least_words), f"{work_path}/shared")
+    later = _window_pairs(docs, least_words, key_filter(shared)).join(shared, "key").where(F.col("value") != F.col("first"))
     lists = later.groupBy(F.col("value").alias("_id")).agg(F.collect_list("key").alias("_repeated"))
     joined = docs.join(lists, "_id", "left").drop("_id")
     schema = docs.drop("_id").schema.add("removed_chars", "long")

@@ -114,6 +114,29 @@ def test_repeated_passages_go_from_later_documents(spark):
             assert kept["text"] == text and kept["removed_chars"] == 0
 
 
+def test_phrases_of_many_documents_are_no_passage(spark):
+    text = prose(600, 120).split()
+    # Every run of 18 words is in some earlier document, no longer one is.
+    rows = [(i, " ".join([prose(700 + i, 20), *text[i : i + 18], prose(900 + i, 20)]), "aa") for i in range(103)]
+    rows.append((1000, " ".join(text), "aa"))
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(rows[::6] + rows[-1:], DOCS), run_dir(spark, "test")).collect()}
+    assert got[1000]["text"] == rows[-1][1] and got[1000]["removed_chars"] == 0
+
+
+def test_windows_cover_whole_runs():
+    random_ = np.random.default_rng(8)
+    words, digest = random_.integers(1, 17, 300), random_.integers(0, 2**63, 300)
+    docs = np.array([0, 100, 100, 300])
+    begin, end, key = repeats.chunk_windows(words, digest, docs, 25)
+    assert len(set(key.tolist())) == len(key) and not ((begin < 100) & (end > 100)).any()
+    for a in range(100, 280):
+        inside = (begin >= a) & (end <= a + 20)
+        covered = {i for x, y in zip(begin[inside], end[inside], strict=True) for i in range(x, y)}
+        assert covered == set(range(a, a + 20)) or words[a : a + 20].sum() < 25
+        again = repeats.chunk_windows(words[a : a + 20], digest[a : a + 20], np.array([0, 20]), 25)[2]
+        assert set(again.tolist()) == set(key[inside].tolist())
+
+
 def test_packing_holds_every_piece_once(spark, odd_docs):
     pieces = [tuple(r) for r in packing.pack_documents(odd_docs).collect()]
     sequences: dict[int, list] = {}
