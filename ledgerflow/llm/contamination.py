@@ -4,9 +4,11 @@ A window as long as an item (in a power of two of words) slides over each
 document by words. A window's SimHash has, bit by bit, the majority of its
 words' hashes. Item fingerprints are indexed by each of four 16-bit blocks:
 fingerprints that differ in three bits or fewer agree in one block, so all
-within that radius are found. Each find is verified on the passage that lines
-up with the item, by the weighted Jaccard similarity of word n-grams, a
-n-gram weighing as much as it has letters.
+within that radius are found. An edit of a few words can flip more bits, so
+items are also indexed by some of their word n-grams: as many as weigh more
+than a similar passage can lack, so it has one of them. Each find is verified
+on the passage that lines up with the item, by the weighted Jaccard similarity
+of word n-grams, a n-gram weighing as much as it has letters.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import SYMBOLS, Words, find_words, text_blocks
+from ledgerflow.llm.words import SYMBOLS, Words, find_words, mix, text_blocks
 from ledgerflow.sources.tables import read_table
 
 BLOCKS, RADIUS = 4, 3
@@ -56,17 +58,51 @@ def simhashes(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.nd
 class BenchmarkIndex:
     """``windows`` maps a window size to its fingerprints, their items and
     places in the items, and for each block: which of the fingerprints, in
-    order of the block's value, and where each value's begin."""
+    order of the block's value, and where each value's begin. ``grams`` has
+    the hashes of indexed n-grams of ``size`` words, ascending, their items
+    and places in the items."""
 
     ids: list
     words: list[np.ndarray]
     letters: list[np.ndarray]
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]
+    size: int
+    grams: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def build_index(ids: list, texts: list[str | None]) -> BenchmarkIndex:
-    """Items are indexed by their first and their last window; items without
-    words can't be found and are left out."""
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out = mix(out + words[k : k + n])
+    return out
+
+
+def _telling_grams(words: list[np.ndarray], letters: list[np.ndarray], size: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each item the n-grams that the fewest items have, until they weigh
+    more than the share ``1 - least`` that a similar passage may lack."""
+    hashes = [gram_hashes(w, size) for w in words]
+    kinds, held = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)
+    found = [np.empty((0, 3), np.uint64)]
+    for item, own in enumerate(hashes):
+        if not len(own):
+            continue  # shorter items are similar only if equal, which their windows find
+        grams, first = np.unique(own, return_index=True)
+        weight = np.convolve(letters[item], np.ones(size, np.int64), "valid")[first]
+        order = np.argsort(held[np.searchsorted(kinds, grams)], kind="stable")
+        enough = np.searchsorted(np.cumsum(weight[order]), (1 - least) * weight.sum() + 1e-6, "right") + 1
+        at = np.flatnonzero(np.isin(own, grams[order[:enough]]))
+        found.append(np.stack([own[at], np.full(len(at), item, np.uint64), at.astype(np.uint64)], 1))
+    rows = np.concatenate(found)
+    rows = rows[np.argsort(rows[:, 0], kind="stable")]
+    return rows[:, 0].copy(), rows[:, 1].astype(np.int64), rows[:, 2].astype(np.int64)
+
+
+def build_index(ids: list, texts: list[str | None], size: int = 5, least: float = 0.8) -> BenchmarkIndex:
+    """Items are indexed by their first and their last window and by n-grams
+    of ``size`` words, one of which each passage of similarity ``least`` has;
+    items without words can't be found and are left out."""
     words, letters, kept = [], [], []
     for block in text_blocks(pa.array(texts, pa.string())):
         found = find_words(block, SYMBOLS)
@@ -78,11 +114,11 @@ def build_index(ids: list, texts: list[str | None]) -> BenchmarkIndex:
                 letters.append((found.end - found.start)[own])
     entries: dict[int, list[tuple[int, int, int]]] = {}
     for item, hashes in enumerate(words):
-        size = min(LONGEST_WINDOW, 1 << (len(hashes).bit_length() - 1))
-        ((_, prints),) = simhashes(hashes, [size])
-        entries.setdefault(size, []).extend((int(prints[at]), item, at) for at in {0, len(prints) - 1})
+        width = min(LONGEST_WINDOW, 1 << (len(hashes).bit_length() - 1))
+        ((_, prints),) = simhashes(hashes, [width])
+        entries.setdefault(width, []).extend((int(prints[at]), item, at) for at in {0, len(prints) - 1})
     windows = {}
-    for size, rows in sorted(entries.items()):
+    for width, rows in sorted(entries.items()):
         prints = np.array([r[0] for r in rows], np.uint64)
         item, at = np.array([r[1:] for r in rows], np.int64).T
         blocks = []
@@ -90,8 +126,19 @@ def build_index(ids: list, texts: list[str | None]) -> BenchmarkIndex:
             value = (prints >> np.uint64(16 * b)).astype(np.uint16)
             order = np.argsort(value, kind="stable")
             blocks.append((order, np.searchsorted(value[order], np.arange(65_537))))
-        windows[size] = (prints, item, at, blocks)
-    return BenchmarkIndex(kept, words, letters, windows)
+        windows[width] = (prints, item, at, blocks)
+    return BenchmarkIndex(kept, words, letters, windows, size, _telling_grams(words, letters, size, least))
+
+
+def _matches(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``hashes`` and in ``known`` (ascending) of all equal pairs."""
+    if not len(known):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    first = np.searchsorted(known, hashes)
+    places = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
+    first = first[places]
+    times = np.searchsorted(known, hashes[places], "right") - first
+    return np.repeat(places, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - first, times)
 
 
 def _candidates(index: BenchmarkIndex, words: Words) -> np.ndarray:
@@ -113,6 +160,12 @@ def _candidates(index: BenchmarkIndex, words: Words) -> np.ndarray:
             inside = places + size <= words.doc[doc + 1]
             start = np.maximum(places - at[entry], words.doc[doc])
             found.append(np.stack([doc, item[entry], start], 1)[inside])
+    known, item, at = index.grams
+    places, entry = _matches(known, gram_hashes(words.hash, index.size))
+    doc = np.searchsorted(words.doc, places, "right") - 1
+    inside = places + index.size <= words.doc[doc + 1]
+    start = np.maximum(places - at[entry], words.doc[doc])
+    found.append(np.stack([doc, item[entry], start], 1)[inside])
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -122,6 +175,24 @@ def _ngrams(words: np.ndarray, letters: np.ndarray, size: int) -> dict[bytes, in
     return {words[i : i + size].tobytes(): int(letters[i : i + size].sum()) for i in range(len(words) - size + 1)}
 
 
+def _line_up(words: np.ndarray, start: int, low: int, high: int, item: np.ndarray, size: int) -> tuple[int, int, int]:
+    """The passage near ``start``, within ``low:high``, from the first to the
+    last n-gram that the item has too, and where the item's first word would
+    be. Added or missing words make it longer or shorter than the item."""
+    n = len(item)
+    slack = n // 4 + 1  # a similar passage isn't longer or shorter by more
+    begin = max(low, start - slack)
+    own = gram_hashes(item, size)
+    order = np.argsort(own, kind="stable")
+    place, entry = _matches(own[order], gram_hashes(words[begin : min(high, start + n + slack)], size))
+    place, at = place + begin, order[entry]
+    near = np.abs(place - at - start) <= slack
+    if not near.any():
+        return start, min(start + n, high), start
+    place, at = place[near], at[near]
+    return int(place[0]), int(place[-1]) + size, max(int(place[0] - at[0]), low)
+
+
 def similarity(a: dict[bytes, int], b: dict[bytes, int]) -> float:
     shared = sum(weight for gram, weight in a.items() if gram in b)
     return shared / max(1, sum(a.values()) + sum(b.values()) - shared)
@@ -143,7 +214,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, size: int = 5, least: f
     schema = docs.select("doc_id").schema.add(benchmark.schema["item_id"]).add("first_word", "long").add("similarity", "double")
 
     def searched(questions: pa.Table) -> DataFrame:
-        shared = spark.sparkContext.broadcast(build_index(questions["item_id"].to_pylist(), questions["text"].to_pylist()))
+        shared = spark.sparkContext.broadcast(build_index(questions["item_id"].to_pylist(), questions["text"].to_pylist(), size, least))
         id_type = questions.schema.field("item_id").type
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +228,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, size: int = 5, least: f
                     for doc, item, start in _candidates(index, words).tolist():
                         if item not in item_grams:
                             item_grams[item] = _ngrams(index.words[item], index.letters[item], size)
-                        own = slice(start, min(start + len(index.words[item]), words.doc[doc + 1]))
-                        alike = similarity(_ngrams(words.hash[own], letters[own], size), item_grams[item])
+                        low, high = int(words.doc[doc]), int(words.doc[doc + 1])
+                        passages = {(start, min(start + len(index.words[item]), high), start), _line_up(words.hash, start, low, high, index.words[item], size)}
+                        alike, start = max(
+                            (similarity(_ngrams(words.hash[a:b], letters[a:b], size), item_grams[item]), first) for a, b, first in passages
+                        )
                         if alike < least:
                             continue
                         row = (block.first + doc, item, start - int(words.doc[doc]), alike)

@@ -200,6 +200,23 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in found) == [(1, 7, 50), (4, 7, 0), (4, 7, 0)]
 
 
+def test_edited_benchmark_items_are_found(spark):
+    items = {n: prose(1000 + n, n).split() for n in (49, 56, 63, 64, 100, 150)}
+    rows, similar = [], set()
+    for n, words in items.items():
+        grams = {tuple(words[i : i + 5]) for i in range(n - 4)}
+        for edited in one_word_edits(words):
+            there = {tuple(edited[i : i + 5]) for i in range(len(edited) - 4)}
+            shared, either = (sum(len("".join(g)) for g in x) for x in (grams & there, grams | there))
+            if shared >= 0.8 * either:
+                similar.add((len(rows), n))
+            rows.append((len(rows), f"{prose(1, 30)} {' '.join(edited)} {prose(2, 30)}", ""))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = contamination.find_items(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert len(similar) > 1000 and similar <= {(r["doc_id"], r["item_id"]) for r in found}
+    assert len(found) == len({r["doc_id"] for r in found})
+
+
 def test_archives_convert(spark):
     root = run_dir(spark, "test")
     block = "HTTP/1.1 200 OK\r\n\r\nWARC/1.1\r\n\r\nsame"
