@@ -132,8 +132,9 @@ def code_lengths(trees: ContextTrees, texts: pa.Array) -> np.ndarray:
 
 def training_sample(labelled: DataFrame, per_language: int, max_bytes: int) -> list[tuple[str, bytes]]:
     """Up to about ``per_language`` texts of each language, whole, none over
-    ``max_bytes``, picked by a hash of the text. Collected: its size is at
-    most languages x per_language x max_bytes."""
+    ``max_bytes``, picked by a hash of doc_id and text, so that copies of a
+    text are picked one by one. Collected: its size is at most about
+    languages x per_language x max_bytes."""
     usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes))
     rows = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not rows:
@@ -142,7 +143,7 @@ def training_sample(labelled: DataFrame, per_language: int, max_bytes: int) -> l
     share = F.lit(0.0)
     for lang, count in rows.items():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / count)).otherwise(share)
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000
     return [(r["lang"], r["text"].encode()) for r in usable.where(picked).select("lang", "text").collect()]
 
 

@@ -244,6 +244,11 @@ def test_held_out_languages_quality_and_toxicity(spark, medium):
     assert graded.where("grade > 0").count() > 0
 
 
+def test_language_sample_picks_copies_one_by_one(spark):
+    copies = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(prose(1, 20)).alias("text"), F.lit("aa").alias("lang"))
+    assert 50 < len(language.training_sample(copies, per_language=100, max_bytes=1000)) < 150
+
+
 def test_classifiers_take_odd_rows(spark, odd_docs):
     none = odd_docs.where("false")
     assert {r["lang_pred"] for r in language.identify(odd_docs, None, F.col("doc_id")).collect()} == {"und"}
