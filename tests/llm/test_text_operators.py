@@ -116,10 +116,10 @@ def test_repeated_passages_go_from_later_documents(spark):
 
 def test_phrases_of_many_documents_are_no_passage(spark):
     text = prose(600, 120).split()
-    # Every run of 18 words is in some earlier document, no longer one is.
-    rows = [(i, " ".join([prose(700 + i, 20), *text[i : i + 18], prose(900 + i, 20)]), "aa") for i in range(103)]
+    # Every run of 13 words is in some earlier document, none of 19 is.
+    rows = [(i, " ".join([prose(700 + i, 20), *text[i : i + 18], prose(900 + i, 20)]), "aa") for i in range(0, 103, 6)]
     rows.append((1000, " ".join(text), "aa"))
-    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(rows[::6] + rows[-1:], DOCS), run_dir(spark, "test")).collect()}
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(rows, DOCS), run_dir(spark, "test")).collect()}
     assert got[1000]["text"] == rows[-1][1] and got[1000]["removed_chars"] == 0
 
 
