@@ -6,62 +6,72 @@ document::
 
     <account><num/><accountKey/><amount/><accountType/><date/><time/></account>
 
-Parsing uses Spark's built-in ``from_xml`` with a fixed all-text schema
-(trimming off, malformed documents captured in a corrupt-record column),
-so it runs in the JVM with no Python per row. Checks ``from_xml`` does not
-make itself are added as expressions: the bytes must be valid UTF-8, the
-only root element must be ``account``, element names must match exactly and
-``num``, when present, must be an optional sign and digits that fit a 32-bit
-integer.
-
-``from_xml`` reads one element and ignores what follows. So the document,
-without what may stand before its root, is parsed inside an element of this
-library's own: a second root, text or an unclosed tag after the first then
-shows in the result.
+Spark's ``from_xml`` reads one element, ignores what surrounds it and matches
+names in any case, so it can't tell whether a message is valid. Values are
+therefore read with Python's compiled XML parser, an Arrow batch at a time.
 """
 
 from __future__ import annotations
 
+import re
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Elements of an account message, in document order.
 MESSAGE_FIELDS = ("num", "accountKey", "amount", "accountType", "date", "time")
 REQUIRED_FIELDS = ("accountKey", "amount", "date")
-CORRUPT = "_corrupt_record"
-
 ROOT = "account"
-WRAPPER = "ledgerflow-document"
-OTHER_ELEMENTS = "_other"
-XML_SCHEMA = T.StructType(
-    [
-        T.StructField(ROOT, T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]))),
-        T.StructField("_VALUE", T.StringType()),
-        T.StructField(OTHER_ELEMENTS, T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "ignoreSurroundingSpaces": "false",
-    "rowTag": WRAPPER,
-    "wildcardColName": OTHER_ELEMENTS,
-}
-
-# What may stand before the root: a byte order mark, white space, the XML
-# declaration, processing instructions, comments and a document type. Each
-# match goes on where the last one ended, so long prologs don't nest.
-PROLOG_PATTERN = (
-    r"\G(?:\A\uFEFF|\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\])?\s*+>)"
-)
-ROOT_PATTERN = r"\A<account[\s/>]"
-NUM_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Reasons a message is rejected, in the order they are checked.
 REJECT_REASONS = ("null value", "not utf-8", "malformed xml", "wrong root", "missing element", "bad num")
 
+# Sign and digits; with over ten digits that count, a number can't fit 32 bits.
+_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,10})")
+_INT_RANGE = range(-(2**31), 2**31)
+
+
+def read_message(value: bytes | None) -> dict[str, object]:
+    """The fields of one message, or why it is rejected as ``reason``.
+
+    Text is kept as written after entity decoding. An element given twice
+    takes its last value, as fields assigned in document order do.
+    """
+    if value is None:
+        return {"reason": REJECT_REASONS[0]}
+    try:
+        value.decode("utf-8")
+        # The broker's bytes are UTF-8, whatever a declaration says.
+        root = ElementTree.fromstring(value, ElementTree.XMLParser(encoding="utf-8"))
+    except UnicodeDecodeError:
+        return {"reason": REJECT_REASONS[1]}
+    except ElementTree.ParseError:
+        return {"reason": REJECT_REASONS[2]}
+    if root.tag != ROOT:
+        return {"reason": REJECT_REASONS[3]}
+    fields: dict[str, object] = {e.tag: e.text or "" for e in root if e.tag in MESSAGE_FIELDS}
+    if any(f not in fields for f in REQUIRED_FIELDS):
+        return {"reason": REJECT_REASONS[4]}
+    num = _INTEGER.fullmatch(fields.get("num", "0"))
+    if num is None or int(num[1] + num[2]) not in _INT_RANGE:
+        return {"reason": REJECT_REASONS[5]}
+    return fields | {"num": int(num[1] + num[2])}
+
+
+_PARSED = T.StructType(
+    [T.StructField("reason", T.StringType()), T.StructField("num", T.IntegerType())]
+    + [T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS[1:]]
+)
+
+
+@F.arrow_udf(_PARSED)
+def _read_messages(values: pa.Array) -> pa.Array:
+    return pa.array([read_message(v.as_py()) for v in values], to_arrow_type(_PARSED))
+
 
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add parsed message columns and validity to broker records.
@@ -69,53 +79,14 @@ def parse_messages(records: DataFrame) -> DataFrame:
     Adds ``valid`` (boolean), ``reason`` (NULL for valid messages) and the
     typed fields ``num`` (INT, 0 when absent), ``accountKey``, ``amount``,
     ``accountType``, ``date`` and ``time``, which are NULL for invalid
-    messages. Element text is kept exactly as written after entity
-    decoding: no trimming, case or Unicode change. An element given twice
-    takes its last value, as fields assigned in document order do.
+    messages. See :func:`read_message`.
     """
-    text = F.col("value").cast("string")
-    # Parse inside a one-element explode. A plain projection would let
-    # Catalyst push later filters on validity below it and inline the parse
-    # into every field reference, parsing each document many times; the
-    # generator is a barrier, so every row is parsed exactly once.
-    document = F.regexp_replace(text, PROLOG_PATTERN, "")
-    wrapped = F.concat(F.lit(f"<{WRAPPER}>"), document, F.lit(f"</{WRAPPER}>"))
-    both = F.struct(document.alias("document"), F.from_xml(wrapped, XML_SCHEMA, XML_OPTIONS).alias("x"))
-    parsed = records.select("*", F.explode(F.array(both)).alias("_x"))
-    document, root = F.col("_x.document"), F.col("_x.x")
-    alone = (F.size(root[ROOT]) == 1) & root[OTHER_ELEMENTS].isNull() & ~F.coalesce(root["_VALUE"], F.lit("")).rlike(r"\S")
-    # Spark may match names in any case; a field counts if its tag is there as written.
-    x = {f: F.when(document.rlike(rf"<{f}[\s/>]"), root[ROOT][0][f]) for f in MESSAGE_FIELDS}
-    num = x["num"]
-    reason = (
-        F.when(F.col("value").isNull(), F.lit(REJECT_REASONS[0]))
-        .when(~F.is_valid_utf8(text), F.lit(REJECT_REASONS[1]))
-        .when(root.isNull() | root[CORRUPT].isNotNull(), F.lit(REJECT_REASONS[2]))
-        .when(~document.rlike(ROOT_PATTERN), F.lit(REJECT_REASONS[3]))
-        .when(~F.coalesce(alone, F.lit(False)), F.lit(REJECT_REASONS[2]))
-        .when(
-            _any_null([x[f] for f in REQUIRED_FIELDS]),
-            F.lit(REJECT_REASONS[4]),
-        )
-        .when(
-            num.isNotNull() & (~num.rlike(NUM_PATTERN) | num.try_cast("int").isNull()),
-            F.lit(REJECT_REASONS[5]),
-        )
+    # Declared non-deterministic so that later filters on validity aren't
+    # pushed below it with a copy of the call: each value is parsed once.
+    parsed = records.withColumn("_m", _read_messages.asNondeterministic()("value"))
+    return parsed.select(
+        *records.columns, F.col("_m.reason").isNull().alias("valid"), "_m.reason", *[f"_m.{f}" for f in MESSAGE_FIELDS]
     )
-    out = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    valid = F.col("valid")
-    fields = [
-        F.when(valid, F.coalesce(num.try_cast("int"), F.lit(0))).cast("int").alias("num"),
-        *[F.when(valid, x[f]).alias(f) for f in MESSAGE_FIELDS[1:]],
-    ]
-    return out.select(*[c for c in records.columns], "valid", "reason", *fields)
-
-
-def _any_null(cols: list[Column]) -> Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | c.isNull()
-    return cond
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -155,6 +155,7 @@ def _one(spark, value: str):
     return parse_messages(records).select("valid", "accountKey").first()
 
 
+DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 GOOD = "<account><accountKey>7</accountKey><amount>1</amount><date>07-Mar-16</date></account>"
 
 
@@ -167,14 +168,49 @@ GOOD = "<account><accountKey>7</accountKey><amount>1</amount><date>07-Mar-16</da
         (" " * 300_000 + GOOD, True),
         ("<!--" + "a-" * 150_000 + "x-->" + GOOD, True),
         ("<!-- x -->" * 20_000 + GOOD, True),
+        (DECLARATION + GOOD, True),
+        ("<!DOCTYPE account>" + GOOD, True),
         (GOOD + "text", False),
         (GOOD + GOOD, False),
         (GOOD + "<open>", False),
         (GOOD.replace("accountKey", "ACCOUNTKEY"), False),
         ("<acct/>" + GOOD, False),
+        (" " + DECLARATION + GOOD, False),
+        (DECLARATION * 2 + GOOD, False),
+        ("<!DOCTYPE account>" * 2 + GOOD, False),
+        ("<!-- a -- b -->" + GOOD, False),
+        (GOOD + "<![CDATA[x]]>", False),
+        (GOOD + "&#32;", False),
+        (GOOD + "</account>", False),
+        (GOOD.replace(">7<", ">&unknown;<"), False),
+        (GOOD.replace("<amount>", "<num>-2147483648</num><amount>"), True),
+        (GOOD.replace("<amount>", "<num>+00000000000002147483648</num><amount>"), False),
+    ],
+    ids=[
+        "comment after", "instruction", "byte order mark", "blanks", "long comment", "many comments", "declaration", "document type",
+        "text after", "two roots", "unclosed after", "other case", "root after another", "blank before declaration", "two declarations",
+        "two document types", "dashes in a comment", "character data after", "reference after", "closed twice", "unknown entity",
+        "smallest number", "number too large",
     ],
-    ids=["comment after", "instruction", "byte order mark", "blanks", "long comment", "many comments", "text after", "two roots", "unclosed after", "other case", "root after another"],
 )
 def test_message_validity(spark, value, valid):
     # Messages made up for the test, some deliberately broken.
     assert _one(spark, value)["valid"] is valid
+
+
+def test_names_match_exactly(spark):
+    # Messages made up for the test.
+    both = GOOD.replace("<amount>", "<AccountKey>9</AccountKey><amount>")
+    assert _one(spark, both)["accountKey"] == "7"
+
+
+def test_entities_of_the_document_type_are_decoded(spark):
+    declared = '<!DOCTYPE account [<!ENTITY who "7 &#38;#38; 8">]>' + GOOD.replace(">7<", ">&who;<")
+    assert _one(spark, declared)["accountKey"] == "7 & 8"
+
+
+def test_each_value_is_parsed_once(spark):
+    records = spark.createDataFrame([(bytearray(GOOD.encode()),)], "value binary")
+    parsed = parse_messages(records).where("valid").select("accountKey", "amount")
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
