@@ -14,6 +14,7 @@ from ledgerflow.plans.messages import ACCOUNT_TOPIC, MESSAGE_TABLE
 from ledgerflow.plans.positions import busiest_account, read_log
 from ledgerflow.streaming.ingest import PositionStream, run_position_stream
 from ledgerflow.streaming.sources import record_file_stream, records_as_text, table_file_glob, topic_records
+from ledgerflow.streaming.totals import AccountTypeTotals, run_totals_stream
 from ledgerflow.workspace import run_dir
 
 
@@ -87,3 +88,11 @@ def compact_stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     if pipeline.last_batch is not None:
         pipeline.compact(spark, pipeline.last_batch)
     return pipeline.positions(spark)
+
+
+def stream_account_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per position date and account type, kept by the stream, with
+    corrections replacing earlier amounts."""
+    totals = AccountTypeTotals(run_dir(spark, "stream_account_type_totals"), ACCOUNT_TOPIC)
+    run_totals_stream(_records(spark, data_dir), totals)
+    return totals.totals(spark)

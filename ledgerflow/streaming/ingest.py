@@ -2,265 +2,131 @@
 
 One checkpointed streaming query reads the topic and, in each micro-batch:
 
-1. parses each record once, with no shuffle: the batch is a map over
-   its records, and replayed records are resolved when the logs are read;
+1. parses each record once, with no shuffle: replayed records are resolved
+   when the logs are read;
 2. writes rejected messages to the quarantine, with the reason;
 3. upserts each valid message's amount as the balance of ``account_date``
    by appending the batch's updates to the position log;
-4. records which (topic, partition, offset) coordinates it consumed;
+4. records which (topic, partition, offset) coordinates it consumed, as
+   bitmaps of blocks of offsets;
 5. checks the existence gate against the position table and, when open,
    appends whole positions to the snapshot log, after the table.
 
-Every output of a batch goes to a folder named by the batch id, written
-in overwrite mode: when Spark replays a batch after a failure it rewrites
-the same folders, so a message applied twice leaves no trace, and the
-checkpoint makes a restarted query resume after the last committed batch.
 Reads resolve the logs: per key, the message with the greatest
 (timestamp, partition, offset) wins, whatever the arrival order, so the
-result equals one batch run over the whole topic.
-
-:meth:`PositionStream.compact` folds committed batches of every log into
-a base: the winning message per key for updates and puts, one row per
-record for rejects and consumed coordinates. Reads then resolve the
-newest base plus the batches after it, so their cost follows the size of
-the table rather than the stream's history.
+result equals one batch run over the whole topic. See
+:mod:`ledgerflow.streaming.logs` for replays, restarts and compaction.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
+from typing import ClassVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import keys
 from ledgerflow.functions.messages import distinct_records, message_order, parse_messages
 from ledgerflow.operators.lookups import gate_open
+from ledgerflow.streaming.logs import StreamLogs, newest_per_key
 from ledgerflow.streaming.sources import topic_records
 
-_COORDINATE = "topic string, partition int, offset bigint"
-LOG_SCHEMAS = {
-    "rejects": f"{_COORDINATE}, value binary, reason string",
-    "position_updates": "row_key string, balance string, timestamp timestamp, partition int, offset bigint",
-    "consumed": _COORDINATE,
-    "snapshot_puts": (
-        "id string, num int, acctKey string, balance string, date string, units string, "
-        "timestamp timestamp, partition int, offset bigint"
-    ),
-}
-
-# Logs folded into a base by compaction. Updates and puts keep the newest
-# message per key; rejects and consumed coordinates keep one row per record.
-COMPACTED_LOGS = ("position_updates", "snapshot_puts", "rejects", "consumed")
-_COMMIT_SCHEMA = "through bigint, attempt string"
+REJECTS_SCHEMA = "topic string, partition int, offset bigint, value binary, reason string"
 
 
-def fold_log(name: str, rows: DataFrame) -> DataFrame:
-    """What a compaction base keeps of log ``name``: the same answer for
-    every read, from fewer rows."""
-    if name == "position_updates":
-        return newest_per_key(rows, "row_key")
-    if name == "snapshot_puts":
-        return newest_per_key(rows, "id")
-    return distinct_records(rows)
+def offset_blocks(records: DataFrame) -> DataFrame:
+    """One row per topic partition and block of 32,768 offsets: a bitmap of
+    the offsets that occur, and the greatest of them."""
+    return records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"), F.max("offset").alias("max_offset")
+    )
 
 
-def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the whole row of the newest message (greatest
-    timestamp, partition, offset), ordering columns kept."""
-    return (
-        rows.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), message_order()).alias("_w"))
-        .select("_w.*")
+def merge_blocks(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with one row per topic partition and block."""
+    return blocks.groupBy("topic", "partition", "block").agg(
+        F.bitmap_or_agg("offsets").alias("offsets"), F.max("max_offset").alias("max_offset")
     )
 
 
 @dataclass
-class PositionStream:
-    """Folders of one pipeline: its checkpoint and its output logs.
+class PositionStream(StreamLogs):
+    """The pipeline's logs and the tables they resolve to.
 
     The existence gate's decision is kept there too (see :meth:`_gate_open`).
     """
 
-    root: str
-    topic: str = "ledger.accounts"
     gate_prefix: str | None = None
-    # Compact every this many batches while the stream runs (None: only
-    # when :meth:`compact` is called).
-    compact_every: int | None = None
     _gate: bool | None = field(default=None, init=False, repr=False, compare=False)
-    _last_batch: int | None = field(default=None, init=False, repr=False, compare=False)
-
-    @property
-    def last_batch(self) -> int | None:
-        """The last batch this object wrote in its latest run, or None when
-        the run had nothing to process. Once an available-now run has
-        returned, that batch and every earlier one are committed."""
-        return self._last_batch
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def log_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def batch_path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch={batch_id}"
-
-    # Reading the resolved tables ---------------------------------------
 
-    def _read(
-        self,
-        spark: SparkSession,
-        name: str,
-        *,
-        after_batch: int | None = None,
-        through_batch: int | None = None,
-    ) -> DataFrame:
-        """A log, optionally only the batches in (``after_batch``,
-        ``through_batch``] (the bounds prune batch folders), or an empty
-        frame of its schema before the first batch."""
-        try:
-            # The declared schema (with the batch folder column) also reads
-            # a log whose batch folders have all been expired.
-            log = spark.read.schema(f"{LOG_SCHEMAS[name]}, batch int").parquet(self.log_path(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return spark.createDataFrame([], LOG_SCHEMAS[name])
-        if after_batch is not None:
-            log = log.where(F.col("batch") > F.lit(after_batch))
-        if through_batch is not None:
-            log = log.where(F.col("batch") <= F.lit(through_batch))
-        return log.drop("batch")
-
-    # Compaction --------------------------------------------------------
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/base/commits"
-
-    def base_path(self, attempt: str, name: str) -> str:
-        return f"{self.root}/base/data/{attempt}/{name}"
-
-    def latest_base(self, spark: SparkSession) -> tuple[str | None, int | None]:
-        """The newest committed compaction: its attempt folder and the last
-        batch it holds, or ``(None, None)`` before the first one.
-
-        A base counts only once its commit row is written, after its data;
-        a base left behind by a compaction that stopped part way has no
-        commit row and is never read.
-        """
-        try:
-            commits = spark.read.parquet(self.commits_path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return None, None
-        row = commits.orderBy(F.col("through").desc(), F.col("attempt").asc()).first()
-        return (None, None) if row is None else (row["attempt"], row["through"])
-
-    def _resolvable(self, spark: SparkSession, name: str) -> DataFrame:
-        """What a read of a compacted log resolves: the newest base plus the
-        batches after it (the whole log before the first compaction)."""
-        attempt, through = self.latest_base(spark)
-        newer = self._read(spark, name, after_batch=through)
-        if attempt is None:
-            return newer
-        return spark.read.parquet(self.base_path(attempt, name)).unionByName(newer)
-
-    def compact(self, spark: SparkSession, through_batch: int) -> bool:
-        """Fold the batches up to ``through_batch``, which must be committed,
-        into new bases of every log (:func:`fold_log`).
-
-        Each compaction starts from the newest earlier base and adds only
-        the batches after it, so its cost follows the size of the table.
-        Bases are written to a new attempt folder and then committed with
-        one appended row; nothing is overwritten or deleted, and batch
-        folders stay as they are. Returns False when the newest base
-        already holds ``through_batch``.
-        """
-        attempt, through = self.latest_base(spark)
-        if through is not None and through >= through_batch:
-            return False
-        new_attempt = uuid.uuid4().hex
-        for name in COMPACTED_LOGS:
-            rows = self._read(spark, name, after_batch=through, through_batch=through_batch)
-            if attempt is not None:
-                rows = spark.read.parquet(self.base_path(attempt, name)).unionByName(rows)
-            fold_log(name, rows).write.parquet(self.base_path(new_attempt, name))
-        commit = spark.createDataFrame([(through_batch, new_attempt)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return True
+    schemas: ClassVar = {
+        "rejects": REJECTS_SCHEMA,
+        "position_updates": "row_key string, balance string, timestamp timestamp, partition int, offset bigint",
+        "consumed": "topic string, partition int, block bigint, offsets binary, max_offset bigint",
+        "snapshot_puts": (
+            "id string, num int, acctKey string, balance string, date string, units string, "
+            "timestamp timestamp, partition int, offset bigint"
+        ),
+    }
+    folds: ClassVar = {
+        "position_updates": lambda rows: newest_per_key(rows, "row_key"),
+        "snapshot_puts": lambda rows: newest_per_key(rows, "id"),
+        "consumed": merge_blocks,
+    }
 
     # Resolved tables ---------------------------------------------------
 
     def positions(self, spark: SparkSession) -> DataFrame:
         """The position table: per row key, the balance of the newest message
         and that message's timestamp."""
-        updates = self._resolvable(spark, "position_updates")
         return (
-            updates.groupBy("row_key")
+            self.read_log(spark, "position_updates")
+            .groupBy("row_key")
             .agg(F.max_by(F.struct("balance", "timestamp"), message_order()).alias("_w"))
             .select("row_key", F.col("_w.balance").alias("balance"), F.col("_w.timestamp").alias("updated_at"))
         )
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Serving snapshot: per id, the newest whole position."""
-        puts = self._resolvable(spark, "snapshot_puts")
         record = F.struct("num", "acctKey", "balance", "date", "units")
         return (
-            puts.groupBy("id")
+            self.read_log(spark, "snapshot_puts")
+            .groupBy("id")
             .agg(F.max_by(record, message_order()).alias("_p"))
             .select("id", "_p.*")
         )
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         """Quarantined messages, once per record coordinate."""
-        return distinct_records(self._resolvable(spark, "rejects")).select(
-            "topic", "partition", "offset", "value", "reason"
-        )
+        return distinct_records(self.read_log(spark, "rejects"))
 
     def offsets(self, spark: SparkSession) -> DataFrame:
         """Per topic partition: the greatest offset consumed and the number
         of distinct offsets (replays once), valid and rejected alike."""
         return (
-            self._resolvable(spark, "consumed")
+            merge_blocks(self.read_log(spark, "consumed"))
             .groupBy("topic", "partition")
-            .agg(F.max("offset").alias("max_offset"), F.count_distinct("offset").alias("records"))
+            .agg(F.max("max_offset").alias("max_offset"), F.sum(F.bitmap_count("offsets")).alias("records"))
         )
 
     # Writing one micro-batch -------------------------------------------
 
-    def begin_run(self) -> None:
-        """Forget which batch was last written."""
-        self._last_batch = None
-
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
-        spark = batch.sparkSession
-        records = topic_records(batch, self.topic)
-        parsed = parse_messages(records).persist()
+        parsed = parse_messages(topic_records(batch, self.topic)).persist()
         try:
-            parsed.where(~F.col("valid")).select(
-                "topic", "partition", "offset", "value", "reason"
-            ).write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
-
+            rejected = parsed.where(~F.col("valid")).select("topic", "partition", "offset", "value", "reason")
+            self.write_batch(rejected, "rejects", batch_id)
             valid = parsed.where(F.col("valid"))
-            valid.select(
+            updates = valid.select(
                 keys.composite_key("accountKey", "date").alias("row_key"),
                 F.col("amount").alias("balance"),
                 "timestamp",
                 "partition",
                 "offset",
-            ).write.mode("overwrite").parquet(self.batch_path("position_updates", batch_id))
-
-            parsed.select("topic", "partition", "offset").write.mode("overwrite").parquet(
-                self.batch_path("consumed", batch_id)
             )
-
+            self.write_batch(updates, "position_updates", batch_id)
+            self.write_batch(offset_blocks(parsed), "consumed", batch_id)
             puts = valid.select(
                 keys.composite_key("accountKey", "date").alias("id"),
                 "num",
@@ -272,15 +138,11 @@ class PositionStream:
                 "partition",
                 "offset",
             )
-            if not self._gate_open(spark, position_table, batch_id):
+            if not self._gate_open(batch.sparkSession, position_table, batch_id):
                 puts = puts.where(F.lit(False))
-            puts.write.mode("overwrite").parquet(self.batch_path("snapshot_puts", batch_id))
-            self._last_batch = batch_id
+            self.write_batch(puts, "snapshot_puts", batch_id)
         finally:
             parsed.unpersist()
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            # Batches commit in order, so the one before this is committed.
-            self.compact(spark, batch_id - 1)
 
     def _gate_open(self, spark: SparkSession, position_table: DataFrame | None, batch_id: int) -> bool:
         """Whether the position table that was seeded before the stream has a
@@ -308,22 +170,8 @@ def run_position_stream(
     position_table: DataFrame | None = None,
     available_now: bool = True,
 ):
-    """Start the pipeline over a streaming DataFrame of broker records.
-
-    With ``available_now`` the query processes everything available and
-    stops; otherwise it keeps running and the handle is returned. The
-    checkpoint lives in the pipeline's folder, so running again with the
-    same folder resumes where the last run stopped.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pipeline.process_batch(batch, batch_id, position_table)
-
-    pipeline.begin_run()
-
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", pipeline.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    """Run ``pipeline`` over a streaming DataFrame of broker records; see
+    :meth:`~ledgerflow.streaming.logs.StreamLogs.run`."""
+    return pipeline.run(
+        records, lambda batch, batch_id: pipeline.process_batch(batch, batch_id, position_table), available_now=available_now
+    )

@@ -83,8 +83,9 @@ def record_file_stream(
 
 
 def table_file_glob(data_dir: str, name: str) -> str:
-    """Glob of a table stored as ``<name>.parquet`` (one file or a folder)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """Glob of a table stored as ``<name>.parquet`` (one file or a folder).
+    It matches no other name; a stream doesn't take a plain path to a file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
