@@ -105,6 +105,15 @@ def key_date(key: Column | str) -> Column:
     )
 
 
+def rehashed_key(key: Column | str) -> Column:
+    """The hashed key of a valid key in any layout: the hash and the account,
+    then date and salt as they are. ``account_date`` and ``account-date``
+    become one key. NULL for an invalid key."""
+    k, account = _col(key), key_account(key)
+    rest = k.substr(F.length(account) + 2, F.length(k))
+    return F.concat(account_hash(account), F.lit("_"), account, F.lit("_"), rest)
+
+
 # Twenty equal ranges of the 32-bit hex key space: boundary i (1..19) is
 # i * 214748364 written as 8 upper-case hex digits.
 RANGE_COUNT = 20
@@ -121,3 +130,10 @@ def range_id(key: Column | str, boundaries: list[str] | None = None) -> Column:
     k = _col(key)
     bounds = range_boundaries() if boundaries is None else boundaries
     return sum((F.lit(b) <= k).cast("int") for b in bounds).cast("int")
+
+
+def prefix_ranges(prefix: str, boundaries: list[str] | None = None) -> tuple[int, int]:
+    """The first and last key range that can hold keys with this prefix."""
+    start = prefix.encode()
+    bounds = [b.encode() for b in (range_boundaries() if boundaries is None else boundaries)]
+    return sum(b <= start for b in bounds), sum(b <= start or b.startswith(start) for b in bounds)

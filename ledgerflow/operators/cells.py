@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.cells import decoder_for, encoder_for
+from ledgerflow.operators.versions import newest_value
 
 FAMILY = "cf"
 
@@ -99,3 +100,36 @@ def cells_to_rows(
     """
     flagged = flag_malformed(assemble_cells(cells, schema, key=key, family=family), schema)
     return split_flagged(flagged, schema, key=key)
+
+
+def cells_to_writes(
+    cells: DataFrame, schema: T.StructType, *, key: str = "row_key", family: str = FAMILY
+) -> tuple[DataFrame, DataFrame]:
+    """Every version of the cells as writes for the position log, and the
+    cells that can't be read.
+
+    A write has the values that the key's cells have at one version; where a
+    cell has several there, the greatest in unsigned byte order. ``seq`` is
+    NULL, which ranks a cell below every write of the log at its version.
+    Cells of other families or qualifiers and NULL values are left out. Text
+    that isn't UTF-8 and longs that aren't 8 bytes are rejected one by one.
+    """
+    fields = {f.name: f.dataType for f in schema.fields}
+    usable = cells.where((F.col("family") == family) & F.col("value").isNotNull() & F.col("qualifier").isin(list(fields)))
+    longs = [name for name, kind in fields.items() if isinstance(kind, T.LongType)]
+    readable = F.when(F.col("qualifier").isin(longs), F.length("value") == 8).otherwise(F.is_valid_utf8(F.col("value").cast("string")))
+    values = usable.where(readable).groupBy(key, "version").agg(
+        *[F.max(F.when(F.col("qualifier") == name, F.col("value"))).alias(name) for name in fields]
+    )
+    decoded = [decoder_for(kind)(F.col(name)).alias(name) for name, kind in fields.items()]
+    writes = values.select(key, "version", F.lit(None).cast("long").alias("seq"), *decoded)
+    return writes, usable.where(~readable).select(key, "qualifier", "version", "value")
+
+
+def latest_typed_values(log: DataFrame, schema: T.StructType, *, key: str = "row_key") -> DataFrame:
+    """Current table over a log that also holds loaded cells: per column the
+    newest value; between cells of one version, from different loads, the
+    greatest in unsigned byte order."""
+    return log.groupBy(key).agg(
+        *[newest_value(f.name, F.struct("version", "seq", encoder_for(f.dataType)(F.col(f.name)))).alias(f.name) for f in schema.fields]
+    )

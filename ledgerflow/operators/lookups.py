@@ -1,10 +1,12 @@
 """Key lookups against a position log and existence gates.
 
-A lookup first prunes the log to the requested keys with a semi-join and
-only then resolves versions, so the cost follows the requested keys, not
-the size of the table. Spark picks a broadcast or a shuffled join from
-the sizes it sees at run time; adaptive execution splits a key that is
-requested far more often than others (skew join).
+A lookup semi-joins the resolved log with the requested keys. Where these
+are small enough to broadcast, Spark moves the semi-join below the
+resolution, so only requested keys are resolved. Otherwise it resolves
+first: each task combines a key's writes before the shuffle, so a key that
+is written very often costs no more than others. The requests then join
+what was found, a row per key; adaptive execution splits a key that is
+requested very often.
 """
 
 from __future__ import annotations
@@ -32,8 +34,14 @@ def _found(column: str):
     return F.col(f"`{_FOUND}`.`{column}`")
 
 
-def _requested_keys(requests: DataFrame, request_key: str) -> DataFrame:
-    return requests.select(F.col(request_key).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+def _found_for(requests: DataFrame, resolved: DataFrame, request_key: str) -> DataFrame:
+    """``requests`` left-joined with the row of ``resolved`` for each key."""
+    wanted = requests.select(F.col(request_key).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+    found = resolved.join(wanted, KEY, "left_semi").alias(_FOUND)
+    # Spark splits a hot key only between two exchanges. The rows found are
+    # partitioned by key already; comparing bytes gives them an exchange too.
+    same = _asked(request_key).cast("binary") == _found(KEY).cast("binary")
+    return requests.alias(_ASKED).join(found, same, "left")
 
 
 def lookup_by_keys(log: DataFrame, requests: DataFrame, request_key: str = "rowKey") -> DataFrame:
@@ -41,10 +49,7 @@ def lookup_by_keys(log: DataFrame, requests: DataFrame, request_key: str = "rowK
     get ``num`` (always 1), ``acctKey``, ``balance``, ``date`` (the matched
     row key) and ``units``. Repeated requests repeat; misses, NULL and
     unknown keys get NULL fields."""
-    hits = log.join(_requested_keys(requests, request_key), KEY, "left_semi")
-    current = latest_values(hits).alias(_FOUND)
-    joined = requests.alias(_ASKED).join(current, _asked(request_key) == _found(KEY), "left")
-    return joined.select(
+    return _found_for(requests, latest_values(log), request_key).select(
         *[_asked(c) for c in requests.columns],
         F.lit(1).cast("int").alias("num"),
         _found("accountKey").alias("acctKey"),
@@ -61,9 +66,7 @@ def snapshot_lookup(
     columns: Sequence[str] = VALUE_COLUMNS,
 ) -> DataFrame:
     """The newest whole record for each requested key, or NULLs."""
-    hits = log.join(_requested_keys(requests, request_key), KEY, "left_semi")
-    snap = snapshot(hits, columns).alias(_FOUND)
-    joined = requests.alias(_ASKED).join(snap, _asked(request_key) == _found(KEY), "left")
+    joined = _found_for(requests, snapshot(log, columns), request_key)
     return joined.select(*[_asked(c) for c in requests.columns], *[_found(c) for c in columns])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.keys import prefix_ranges
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.operators.versions import KEY, VALUE_COLUMNS, as_positions, latest_values
 
@@ -40,6 +41,13 @@ def filter_key_prefix(
     return latest_values(log.where(key_starts_with(prefix, key=key)), columns, key=key)
 
 
+def in_key_ranges(prefix: str, *, key: str = KEY) -> Column:
+    """The prefix test for a table laid out in folders by ``range_id``: only
+    the ranges that can hold the prefix are read."""
+    low, high = prefix_ranges(prefix)
+    return F.col("range_id").between(low, high) & key_starts_with(prefix, key=key)
+
+
 _LITERAL_TYPES = {str: T.StringType, int: T.LongType}
 
 

@@ -30,6 +30,9 @@ KEY = "row_key"
 VALUE_COLUMNS: tuple[str, ...] = ("accountKey", "balance", "units")
 ORDER_COLUMNS: tuple[str, ...] = ("version", "seq")
 
+# Versions per cell that a ranking window keeps at most (see version_history).
+WINDOW_DEPTH = 1000
+
 
 def write_order(order: Sequence[str] = ORDER_COLUMNS) -> Column:
     """The ordering of writes: greatest ``(version, seq)`` is newest."""
@@ -129,10 +132,11 @@ def version_history(
     ``n=None`` keeps every version. A cell written very often would then be
     one huge window group, so replays are removed first and the ranks come
     from distributed numbering (written under ``work_path``), which spreads
-    a large cell over many tasks.
+    a large cell over many tasks. With a ``work_path``, so do caps over
+    ``WINDOW_DEPTH``, above which Spark doesn't trim windows by default.
     """
     cells = log_cells(log, columns, key=key)
-    if n is None:
+    if n is None or (n > WINDOW_DEPTH and work_path is not None):
         if work_path is None:
             raise ValueError("work_path is required to rank every version")
         distinct_cells = cells.dropDuplicates([key, "qualifier", "seq"])
@@ -143,6 +147,7 @@ def version_history(
             group=(key, "qualifier"),
             name="rank",
         )
+        ranked = ranked if n is None else ranked.where(F.col("rank") <= n)
         return ranked.select(key, "qualifier", F.col("rank").cast("int").alias("rank"), "version", "seq", "value")
     if n < 1:
         raise ValueError("n must be at least 1")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerflow.operators import cells, versions
 from ledgerflow.operators.sets import keyed_differences
 from ledgerflow.plans.positions import read_log
-from ledgerflow.sources.tables import read_table, write_table
+from ledgerflow.sources.tables import append_table, read_table, write_table
 from ledgerflow.workspace import run_dir
 
 CELL_TABLE = "position_cells"
@@ -67,8 +67,7 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the wide table to cells and assemble it back.
 
-    The cells carry the version of the write that produced the row, so
-    assembly resolves them the same way as any other cell export.
+    A current table has one value per cell, so all cells carry one version.
     """
     wide = wide_positions(read_log(spark, data_dir))
     exported = cells.rows_to_cells(wide).withColumn("version", F.lit(0).cast("long"))
@@ -98,6 +97,22 @@ def reconcile_cells_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_differences(joined, "row_key", text, "c_", "l_", "cells", "log")
 
 
+def merge_cell_export_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cell export, every version of it, into the position log and
+    resolve one current table over both.
+
+    The export becomes a segment of the log, beside its base files; cells
+    that can't be read go to a quarantine table. Loading an export again adds
+    the same writes again, which changes no read.
+    """
+    work = run_dir(spark, "merge_cell_export_into_log")
+    writes, rejects = cells.cells_to_writes(read_table(spark, data_dir, CELL_TABLE), POSITION_CELL_SCHEMA)
+    write_table(rejects, f"{work}/quarantine")
+    append_table(writes, f"{work}/log_segment")
+    log = spark.read.parquet(f"{work}/log_segment").unionByName(read_log(spark, data_dir), allowMissingColumns=True)
+    return write_table(cells.latest_typed_values(log, POSITION_CELL_SCHEMA), f"{work}/current")
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 _CURRENT_WIDE_CTE = """

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import keys
+from ledgerflow.operators.migration import migrate_to_hashed_keys
+from ledgerflow.operators.versions import latest_values
 from ledgerflow.plans.positions import read_log
 from ledgerflow.sources.tables import write_table
 from ledgerflow.workspace import run_dir
@@ -41,6 +43,13 @@ def validate_key_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified
 
 
+def migrate_log_to_hashed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the position log to hashed keys and read the current table from
+    the migrated log."""
+    migrated = migrate_to_hashed_keys(read_log(spark, data_dir), run_dir(spark, "migrate_log_to_hashed_keys"))
+    return latest_values(migrated).withColumnRenamed("row_key", "hashed_key")
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 SALT_SQL_EXPR = "CAST(('0x' || substr(md5(CAST(seq AS VARCHAR)), 1, 8))::BIGINT - 2147483648 AS INTEGER)"
@@ -66,3 +75,15 @@ SELECT row_key, layout,
   CASE WHEN layout <> 'invalid' THEN regexp_extract(row_key, '^({_ACCT})[_-]{_DATE}', 1) END AS account,
   CASE WHEN layout <> 'invalid' THEN regexp_extract(row_key, '^(?:{_ACCT})[_-]({_DATE})', 1) END AS date
 FROM c"""
+
+
+MIGRATE_LOG_TO_HASHED_KEYS_SQL = f"""
+WITH writes AS (
+  SELECT *, regexp_extract(row_key, '^({_ACCT})[_-]{_DATE}', 1) AS account FROM position_writes
+  WHERE regexp_full_match(row_key, '{_ACCT}(_{_DATE}(_-?[0-9]+)?|-{_DATE})')
+)
+SELECT upper(md5(account)) || '_' || account || '_' || substr(row_key, length(account) + 2) AS hashed_key,
+  first(accountKey ORDER BY version DESC, seq DESC) FILTER (WHERE accountKey IS NOT NULL) AS accountKey,
+  first(balance ORDER BY version DESC, seq DESC) FILTER (WHERE balance IS NOT NULL) AS balance,
+  first(units ORDER BY version DESC, seq DESC) FILTER (WHERE units IS NOT NULL) AS units
+FROM writes GROUP BY hashed_key"""

@@ -110,43 +110,30 @@ def gate_on_existing(spark: SparkSession, data_dir: str, prefix: str | None = No
     return lookups.gate_on_existing(positions, log, prefix)
 
 
+# Sequence numbers of messages start here, above those of all other writes.
+MESSAGE_SEQ = 1 << 62
+OFFSET_BITS = 44
+
+
 def message_balance_updates(messages: DataFrame) -> DataFrame:
-    """Valid messages as balance-only writes to the position log.
+    """Valid messages as balance-only writes of the position log.
 
     ``row_key`` is ``accountKey_date``; ``version`` is the broker timestamp
-    in epoch milliseconds. Updates rank after every log write of equal
-    version (``source`` 1 against 0) and among themselves by
-    (partition, offset).
+    in epoch milliseconds. ``seq`` ranks a message after every other write of
+    its version, and messages among themselves by (partition, offset), with
+    room for 2**18 partitions of 2**44 offsets.
     """
+    seq = F.lit(MESSAGE_SEQ) + F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
     return messages.where(F.col("valid")).select(
         keys.composite_key("accountKey", "date").alias("row_key"),
         F.unix_millis("timestamp").alias("version"),
-        F.lit(1).alias("source"),
-        F.col("partition").cast("long").alias("tie1"),
-        F.col("offset").alias("tie2"),
+        seq.alias("seq"),
         F.lit(None).cast("string").alias("accountKey"),
         F.col("amount").alias("balance"),
         F.lit(None).cast("string").alias("units"),
     )
 
 
-def log_as_updates(log: DataFrame) -> DataFrame:
-    """Log writes in the same shape as message updates (``source`` 0)."""
-    return log.select(
-        "row_key",
-        "version",
-        F.lit(0).alias("source"),
-        F.col("seq").alias("tie1"),
-        F.lit(0).cast("long").alias("tie2"),
-        "accountKey",
-        "balance",
-        "units",
-    )
-
-
-UPDATE_ORDER = ("version", "source", "tie1", "tie2")
-
-
 def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply balance updates from valid messages to the current positions.
 
@@ -163,6 +150,5 @@ def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("topic", "partition", "offset", "timestamp", "accountKey", "date", "amount", "valid")
     )
     append_table(message_balance_updates(valid), segment)
-    log = log_as_updates(read_log(spark, data_dir)).unionByName(spark.read.parquet(segment))
-    current = versions.latest_values(log, order=UPDATE_ORDER)
-    return write_table(current, f"{work}/current")
+    log = read_log(spark, data_dir).unionByName(spark.read.parquet(segment))
+    return write_table(versions.latest_values(log), f"{work}/current")

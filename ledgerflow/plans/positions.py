@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import key_account, key_layout
 from ledgerflow.operators import lookups, scans, versions
+from ledgerflow.operators.balances import balance_movements
+from ledgerflow.operators.periods import validity_periods
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
 
@@ -209,6 +211,17 @@ def snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.snapshot_lookup(read_log(spark, data_dir), read_lookups(spark, data_dir))
 
 
+def position_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as a history table: each key's states and how long each held."""
+    return validity_periods(read_log(spark, data_dir), run_dir(spark, "position_validity_periods"))
+
+
+def account_balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balances by day, in the order of time, with the change
+    since the one before."""
+    return balance_movements(read_log(spark, data_dir), run_dir(spark, "account_balance_movements"))
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # the input tables registered as views under their own names.
 
@@ -338,3 +351,24 @@ FROM position_lookups l LEFT JOIN snapshot s ON l.rowKey = s.row_key"""
 
 COMPACT_POSITION_LOG_SQL = """
 SELECT DISTINCT row_key, version, seq, accountKey, balance, units FROM position_writes"""
+
+
+POSITION_VALIDITY_PERIODS_SQL = """
+WITH writes AS (
+  SELECT row_key, version,
+    first(accountKey ORDER BY seq DESC) FILTER (WHERE accountKey IS NOT NULL) AS a,
+    first(balance ORDER BY seq DESC) FILTER (WHERE balance IS NOT NULL) AS b,
+    first(units ORDER BY seq DESC) FILTER (WHERE units IS NOT NULL) AS u
+  FROM position_writes GROUP BY row_key, version
+), states AS (
+  SELECT row_key, version,
+    last_value(a IGNORE NULLS) OVER w AS a, last_value(b IGNORE NULLS) OVER w AS b, last_value(u IGNORE NULLS) OVER w AS u
+  FROM writes WINDOW w AS (PARTITION BY row_key ORDER BY version)
+), begun AS (
+  SELECT *, row_number() OVER w = 1 OR a IS DISTINCT FROM lag(a) OVER w
+    OR b IS DISTINCT FROM lag(b) OVER w OR u IS DISTINCT FROM lag(u) OVER w AS begins
+  FROM states WINDOW w AS (PARTITION BY row_key ORDER BY version)
+)
+SELECT row_key, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to,
+  a AS accountKey, b AS balance, u AS units
+FROM begun WHERE begins"""

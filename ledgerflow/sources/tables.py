@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,6 +37,18 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, which jobs append to; no rows before
+    the first write. The declared schema also reads a table whose files have
+    all been expired."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``; existing files stay."""
     df.write.mode("append").parquet(path)

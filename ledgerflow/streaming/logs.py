@@ -17,11 +17,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.messages import message_order
+from ledgerflow.sources.tables import read_written
 
 _COMMIT_SCHEMA = "through bigint, attempt string, previous string"
 
@@ -88,12 +88,7 @@ class StreamLogs:
         a base left behind by a compaction that stopped part way has no
         commit row and is never read.
         """
-        try:
-            rows = spark.read.parquet(self.commits_path).collect()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return []
+        rows = read_written(spark, self.commits_path, _COMMIT_SCHEMA).collect()
         commits = {row["attempt"]: row for row in rows}
         attempt = min(commits, key=lambda a: (-commits[a]["through"], a), default=None)
         chain = []
@@ -114,14 +109,7 @@ class StreamLogs:
     def _batches(self, spark: SparkSession, name: str, after: int | None, through: int | None) -> DataFrame:
         """A log's batches in (``after``, ``through``]: the bounds prune
         batch folders. Before the first batch, no rows."""
-        try:
-            # The declared schema (with the batch folder column) also reads
-            # a log whose batch folders have all been expired.
-            log = spark.read.schema(f"{self.schemas[name]}, batch int").parquet(self.log_path(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return spark.createDataFrame([], self.schemas[name])
+        log = read_written(spark, self.log_path(name), f"{self.schemas[name]}, batch int")
         if after is not None:
             log = log.where(F.col("batch") > F.lit(after))
         if through is not None:

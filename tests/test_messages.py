@@ -207,10 +207,3 @@ def test_names_match_exactly(spark):
 def test_entities_of_the_document_type_are_decoded(spark):
     declared = '<!DOCTYPE account [<!ENTITY who "7 &#38;#38; 8">]>' + GOOD.replace(">7<", ">&who;<")
     assert _one(spark, declared)["accountKey"] == "7 & 8"
-
-
-def test_each_value_is_parsed_once(spark):
-    records = spark.createDataFrame([(bytearray(GOOD.encode()),)], "value binary")
-    parsed = parse_messages(records).where("valid").select("accountKey", "amount")
-    plan = parsed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython [") == 1

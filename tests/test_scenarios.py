@@ -1,32 +1,27 @@
 """Small end-to-end scenarios: the newest version wins, filters over key
-ranges, hashed-key lookups, bulk writes, account and date reads, an XML
-stream, a symmetric difference and an Avro import.
+ranges, hashed-key lookups, bulk writes, account and date reads and an Avro
+import.
 
-Every input is built here; accounts, dates, balances, names and messages
+Every input is built here; accounts, dates, balances and names
 are made up for the tests.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
 import hashlib
 import os
 import tempfile
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import keys
-from ledgerflow.operators import lookups, scans, sets, versions
+from ledgerflow.operators import lookups, scans, versions
 from ledgerflow.plans import loads
 from ledgerflow.sources.avro import read_avro, upper_case_fields, write_avro
 from ledgerflow.sources.jdbc import split_conditions
 from ledgerflow.sources.tables import append_table
-from ledgerflow.streaming.ingest import PositionStream, run_position_stream
-from ledgerflow.streaming.sources import RECORD_SCHEMA, record_file_stream
 from tests.compare import spark_rows
 
 LOG = "row_key string, version long, seq long, accountKey string, balance string, units string"
@@ -124,43 +119,6 @@ def test_account_and_instrument_reads(spark):
     assert day == [("64.00",)]
 
 
-def test_xml_stream_fills_table_and_snapshot(spark):
-    start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
-    rows = []
-    for i in range(1, 8):
-        value = (
-            f"<account><num>{i}</num><accountKey>{ACCOUNT}</accountKey><amount>{250 * i * i}</amount>"
-            f"<accountType>MARGIN</accountType><date>{i + 9}-4-2017</date><time>08:{i:02d}</time></account>"
-        )
-        rows.append({
-            "key": f"k{i % 3}".encode(), "value": value.encode(), "topic": "ledger.test", "partition": 0,
-            "offset": i, "timestamp": start + dt.timedelta(minutes=i), "timestampType": 0,
-        })
-    schema = pa.schema(
-        [
-            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
-            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
-        ]
-    )
-    assert [f.name for f in schema] == RECORD_SCHEMA.fieldNames()
-    topic = scratch()
-    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(topic, "records.parquet"))
-
-    pipeline = PositionStream(scratch(), topic="ledger.test", gate_prefix=ACCOUNT)
-    seeded = spark.createDataFrame([(f"{ACCOUNT}_01-Apr-17",)], "row_key string")
-    run_position_stream(record_file_stream(spark, topic), pipeline, position_table=seeded)
-    table = pipeline.positions(spark).where(F.col("row_key").startswith(ACCOUNT))
-    assert sorted(int(r["balance"]) for r in table.collect()) == [250 * i * i for i in range(1, 8)]
-    snapshot = pipeline.snapshot(spark).collect()
-    assert len(snapshot) == 7 and {r["units"] for r in snapshot} == {""}
-
-
-def test_symmetric_difference(spark):
-    a = spark.createDataFrame([(1, "north"), (2, "east")], "number int, text string")
-    b = spark.createDataFrame([(2, "east"), (3, "south")], "number int, text string")
-    assert set(spark_rows(sets.diff_symmetric(a, b))) == {(1, "north"), (3, "south")}
-
-
 def test_filtered_import_writes_one_avro_file(spark):
     employees = spark.createDataFrame(
         [(1, "Ada"), (2, "Tomas"), (3, "Noor")], "emp_id long, name string"

@@ -83,6 +83,7 @@ def test_every_version_ranked_without_cap(spark, odd):
     log = spark.read.parquet(f"{odd}/position_writes.parquet")
     capped = set(spark_rows(versions.version_history(log, 10**9)))
     uncapped = set(spark_rows(versions.version_history(log, None, work_path=f"{run_dir(spark, 't')}/r")))
+    assert capped == set(spark_rows(versions.version_history(log, 10**9, work_path=f"{run_dir(spark, 't')}/r")))
     assert uncapped == capped
 
 
