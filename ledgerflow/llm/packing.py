@@ -12,10 +12,9 @@ of its number.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tokens import load_tokenizer
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
 
@@ -31,35 +31,6 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level vocabularies cut a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
-    """The ids of a text by the tokenizer file at ``path``, without added
-    special tokens. Byte-level vocabularies run in tiktoken, which gives the
-    same ids in a quarter of the time; others in their own library."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    plain = spec.get("normalizer") is None and spec["model"]["type"] == "BPE"
-    if not plain or spec.get("pre_tokenizer") != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True} | (
-        {"use_regex": True} if "use_regex" in (spec.get("pre_tokenizer") or {}) else {}
-    ):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-    import tiktoken
-
-    # Vocabularies write a byte as the character of its code if that is printable, else as one from 256 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
-    ranks = {bytes(map(byte_of.get, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32, copy=False)
-
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's tokens and an end mark, cut into pieces of at most

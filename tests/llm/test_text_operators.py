@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,22 @@ def test_packing_holds_every_piece_once(spark, odd_docs):
     assert sum(p[3] for p in pieces) == sum(len(encode(r["text"] or "")) + 1 for r in odd_docs.collect())
 
 
+def test_pieces_against_the_tokenizers_library(spark, odd_docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    plain = Tokenizer.from_file(path)
+    blanks = spark.createDataFrame([(20, " " * 1_100_000, "aa"), (21, "x" + "\n" * 1_100_000, "aa")], DOCS)
+    docs, want = odd_docs.union(blanks), []
+    for row in docs.collect():
+        ids = [*plain.encode(row["text"] or "", add_special_tokens=False).ids, 0]
+        cuts = [0, *range(len(ids) % 2048 or 2048, len(ids) + 1, 2048)]
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            want.append((row["doc_id"], i, a, b - a, zlib.crc32(b"".join(t.to_bytes(4, "little") for t in ids[a:b]))))
+    got = packing.pack_documents(docs).select("doc_id", "piece", "start", "length", "ids_crc32").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_packing_uses_few_sequences():
     lengths = np.random.default_rng(3).integers(1, 1400, 20_000)
     histogram = np.bincount(lengths, minlength=2049)
