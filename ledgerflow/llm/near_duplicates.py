@@ -33,7 +33,9 @@ from ledgerflow.workspace import run_dir
 COORDINATES = 256
 LEAF = 32
 #: Documents and n-grams that one task compares with as many others at most.
-TASK_DOCUMENTS, TASK_SHINGLES = 2000, 2_000_000
+TASK_DOCUMENTS, TASK_SHINGLES = 2000, 1_000_000
+#: N-grams of candidates that are compared with a set at a time.
+STEP_SHINGLES = 1 << 18
 #: Points that one task compares within their groups at most.
 TASK_POINTS = 20_000
 
@@ -233,17 +235,26 @@ class SetTree:
     def __init__(self, hashes: np.ndarray, docs: np.ndarray):
         n = np.diff(docs)
         doc = np.repeat(np.arange(len(n)), n)
-        cell = doc * COORDINATES + (hashes & np.uint64(COORDINATES - 1)).astype(np.int64)
-        points = np.bincount(cell, minlength=len(n) * COORDINATES).reshape(len(n), COORDINATES)
+        doc *= COORDINATES
+        doc += (hashes & np.uint64(COORDINATES - 1)).astype(np.int64)
+        points = np.bincount(doc, minlength=len(n) * COORDINATES).reshape(len(n), COORDINATES)
+        del doc
         self.order = np.lexsort((points[:, 1], points[:, 0], n))
         self.sizes, self.points = n[self.order], points[self.order].astype(np.int32)
         begins = np.arange(0, len(n), LEAF)
         self.box = np.maximum.reduceat(self.points, begins, axis=0)
         self.least = self.sizes[begins]
-        _, codes = np.unique(hashes, return_inverse=True)
-        self.kinds = int(codes.max(initial=-1)) + 1
-        runs = [codes[docs[i] : docs[i + 1]] for i in self.order]
-        self.codes, self.at = np.concatenate(runs), np.concatenate([[0], np.cumsum(self.sizes)])
+        self.at = np.concatenate([[0], np.cumsum(self.sizes)])
+        # Each distinct hash as a number of 32 bits, in the order of the sets.
+        own = np.concatenate([np.arange(docs[i], docs[i + 1], dtype=np.int32) for i in self.order])
+        hashes = hashes[own]
+        del own
+        order = np.argsort(hashes).astype(np.int32)
+        hashes = hashes[order]
+        numbers = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]]), dtype=np.int32)
+        self.codes = np.empty(len(order), np.int32)
+        self.codes[order] = numbers
+        self.kinds = int(numbers[-1]) + 1
 
     def near(self, i: int, least: Ratio) -> np.ndarray:
         """Places after i whose sets may be similar enough, by the bound."""
@@ -265,9 +276,13 @@ class SetTree:
         held = np.zeros(self.kinds, bool)
         held[self.codes[self.at[i] : self.at[i + 1]]] = True
         sizes = self.sizes[places]
-        begin = np.cumsum(sizes) - sizes
-        members = np.arange(sizes.sum()) + np.repeat(self.at[places] - begin, sizes)
-        shared = np.add.reduceat(held[self.codes[members]], begin, dtype=np.int64)
+        shared = np.empty(len(places), np.int64)
+        steps = np.flatnonzero(np.diff(np.cumsum(sizes) // STEP_SHINGLES, prepend=-1))
+        for low, high in zip(steps, [*steps[1:], len(places)], strict=True):
+            n = sizes[low:high]
+            begin = np.cumsum(n) - n
+            members = np.arange(n.sum()) + np.repeat(self.at[places[low:high]] - begin, n)
+            shared[low:high] = np.add.reduceat(held[self.codes[members]], begin, dtype=np.int64)
         return places[whole * shared >= part * (sizes + self.sizes[i] - shared)]
 
 
@@ -297,17 +312,19 @@ def _verified_links(texts: DataFrame, size: int, least: Ratio) -> DataFrame:
 
     def verify(table: pa.Table) -> pa.Table:
         hashes, sizes, ids = [], [], []
-        for block in text_blocks(table["text"].combine_chunks()):
-            found, at = shingles(find_words(block), size)
-            hashes.append(found)
-            sizes.append(np.diff(at))
-            ids.append(set_ids(found, at))
+        for chunk in table["text"].chunks:
+            for block in text_blocks(chunk):
+                found, at = shingles(find_words(block), size)
+                hashes.append(found)
+                sizes.append(np.diff(at))
+                ids.append(set_ids(found, at))
+        side, set_id = np.asarray(table["side"]), np.asarray(table["set_id"])
         hashes, sizes, ids = (np.concatenate(x) for x in (hashes, sizes, ids))
         # Where rows share a doc_id, some come with the set_id of another's text.
-        own = ids == np.asarray(table["set_id"])
+        own = ids == set_id
         hashes, ids = hashes[np.repeat(own, sizes)], ids[own]
         docs = np.concatenate([[0], np.cumsum(sizes[own])])
-        links = link_sets(hashes, docs, np.asarray(table["side"])[own], least)
+        links = link_sets(hashes, docs, side[own], least)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
