@@ -4,11 +4,12 @@ A window as long as an item (in a power of two of words) slides over each
 document by words. A window's SimHash has, bit by bit, the majority of its
 words' hashes. Item fingerprints are indexed by each of four 16-bit blocks:
 fingerprints that differ in three bits or fewer agree in one block, so all
-within that radius are found. An edit of a few words can flip more bits, so
-items are also indexed by some of their word n-grams: as many as weigh more
-than a similar passage can lack, so it has one of them. Each find is verified
-on the passage that lines up with the item, by the weighted Jaccard similarity
-of word n-grams, a n-gram weighing as much as it has letters.
+within that radius are found. An edit of a few words can flip more bits of a
+long window, so items are also indexed by short windows side by side: edits in
+all of them would change more n-grams than a similar passage may lack, so one
+is unedited and has the same fingerprint. Each find is verified on the passage
+that lines up with the item, by the weighted Jaccard similarity of word
+n-grams, a n-gram weighing as much as it has letters.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerflow.llm.words import SYMBOLS, Words, find_words, mix, text_blocks
 from ledgerflow.sources.tables import read_table
 
 BLOCKS, RADIUS = 4, 3
-LONGEST_WINDOW = 128
+LONGEST_WINDOW, SHORT_WINDOW = 128, 8
 #: Benchmark items searched in one pass over the documents.
 ITEMS_AT_ONCE = 50_000
 
@@ -58,16 +59,12 @@ def simhashes(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.nd
 class BenchmarkIndex:
     """``windows`` maps a window size to its fingerprints, their items and
     places in the items, and for each block: which of the fingerprints, in
-    order of the block's value, and where each value's begin. ``grams`` has
-    the hashes of indexed n-grams of ``size`` words, ascending, their items
-    and places in the items."""
+    order of the block's value, and where each value's begin."""
 
     ids: list
     words: list[np.ndarray]
     letters: list[np.ndarray]
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]
-    size: int
-    grams: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -79,30 +76,10 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _telling_grams(words: list[np.ndarray], letters: list[np.ndarray], size: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each item the n-grams that the fewest items have, until they weigh
-    more than the share ``1 - least`` that a similar passage may lack."""
-    hashes = [gram_hashes(w, size) for w in words]
-    kinds, held = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)
-    found = [np.empty((0, 3), np.uint64)]
-    for item, own in enumerate(hashes):
-        if not len(own):
-            continue  # shorter items are similar only if equal, which their windows find
-        grams, first = np.unique(own, return_index=True)
-        weight = np.convolve(letters[item], np.ones(size, np.int64), "valid")[first]
-        order = np.argsort(held[np.searchsorted(kinds, grams)], kind="stable")
-        enough = np.searchsorted(np.cumsum(weight[order]), (1 - least) * weight.sum() + 1e-6, "right") + 1
-        at = np.flatnonzero(np.isin(own, grams[order[:enough]]))
-        found.append(np.stack([own[at], np.full(len(at), item, np.uint64), at.astype(np.uint64)], 1))
-    rows = np.concatenate(found)
-    rows = rows[np.argsort(rows[:, 0], kind="stable")]
-    return rows[:, 0].copy(), rows[:, 1].astype(np.int64), rows[:, 2].astype(np.int64)
-
-
-def build_index(ids: list, texts: list[str | None], size: int = 5, least: float = 0.8) -> BenchmarkIndex:
-    """Items are indexed by their first and their last window and by n-grams
-    of ``size`` words, one of which each passage of similarity ``least`` has;
-    items without words can't be found and are left out."""
+def build_index(ids: list, texts: list[str | None]) -> BenchmarkIndex:
+    """Items are indexed by the first and the last window of their own length
+    and by all windows of ``SHORT_WINDOW`` words, one after the other; items
+    without words can't be found and are left out."""
     words, letters, kept = [], [], []
     for block in text_blocks(pa.array(texts, pa.string())):
         found = find_words(block, SYMBOLS)
@@ -114,9 +91,10 @@ def build_index(ids: list, texts: list[str | None], size: int = 5, least: float
                 letters.append((found.end - found.start)[own])
     entries: dict[int, list[tuple[int, int, int]]] = {}
     for item, hashes in enumerate(words):
-        width = min(LONGEST_WINDOW, 1 << (len(hashes).bit_length() - 1))
-        ((_, prints),) = simhashes(hashes, [width])
-        entries.setdefault(width, []).extend((int(prints[at]), item, at) for at in {0, len(prints) - 1})
+        longest = min(LONGEST_WINDOW, 1 << (len(hashes).bit_length() - 1))
+        for width, prints in simhashes(hashes, sorted({min(SHORT_WINDOW, longest), longest})):
+            places = {*range(0, len(prints), SHORT_WINDOW), len(prints) - 1} if width <= SHORT_WINDOW else {0, len(prints) - 1}
+            entries.setdefault(width, []).extend((int(prints[at]), item, at) for at in places)
     windows = {}
     for width, rows in sorted(entries.items()):
         prints = np.array([r[0] for r in rows], np.uint64)
@@ -127,7 +105,7 @@ def build_index(ids: list, texts: list[str | None], size: int = 5, least: float
             order = np.argsort(value, kind="stable")
             blocks.append((order, np.searchsorted(value[order], np.arange(65_537))))
         windows[width] = (prints, item, at, blocks)
-    return BenchmarkIndex(kept, words, letters, windows, size, _telling_grams(words, letters, size, least))
+    return BenchmarkIndex(kept, words, letters, windows)
 
 
 def _matches(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,12 +138,6 @@ def _candidates(index: BenchmarkIndex, words: Words) -> np.ndarray:
             inside = places + size <= words.doc[doc + 1]
             start = np.maximum(places - at[entry], words.doc[doc])
             found.append(np.stack([doc, item[entry], start], 1)[inside])
-    known, item, at = index.grams
-    places, entry = _matches(known, gram_hashes(words.hash, index.size))
-    doc = np.searchsorted(words.doc, places, "right") - 1
-    inside = places + index.size <= words.doc[doc + 1]
-    start = np.maximum(places - at[entry], words.doc[doc])
-    found.append(np.stack([doc, item[entry], start], 1)[inside])
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -214,7 +186,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, size: int = 5, least: f
     schema = docs.select("doc_id").schema.add(benchmark.schema["item_id"]).add("first_word", "long").add("similarity", "double")
 
     def searched(questions: pa.Table) -> DataFrame:
-        shared = spark.sparkContext.broadcast(build_index(questions["item_id"].to_pylist(), questions["text"].to_pylist(), size, least))
+        shared = spark.sparkContext.broadcast(build_index(questions["item_id"].to_pylist(), questions["text"].to_pylist()))
         id_type = questions.schema.field("item_id").type
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
