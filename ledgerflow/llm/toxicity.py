@@ -192,6 +192,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are likelier clean than toxic."""
-    graded = grade_texts(docs, severity_model(docs, labels))
-    return graded.where(F.col("grade") == 0).select(*docs.columns)
+    """The documents that are likelier clean than toxic, with all their
+    columns, also those named like a score."""
+    own = {c: f"_own_{c}" for c in ("severity", "grade", "toxic") if c in docs.columns}
+    clean = grade_texts(docs.withColumnsRenamed(own), severity_model(docs, labels)).where(F.col("grade") == 0)
+    return clean.drop("severity", "grade", "toxic").withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
