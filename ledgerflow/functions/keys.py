@@ -87,22 +87,19 @@ def key_layout(key: Column | str) -> Column:
     )
 
 
+# A key in any valid layout, with its account as the first group.
+_VALID_KEY = rf"\A({ACCOUNT_PATTERN})(?:_{DATE_PATTERN}(?:_-?[0-9]+)?|-{DATE_PATTERN})\z"
+_DATE_LENGTH = 9
+
+
 def key_account(key: Column | str) -> Column:
     """Account part of a valid key (NULL for an invalid one)."""
-    k = _col(key)
-    return F.when(
-        key_layout(k) != "invalid",
-        F.regexp_extract(k, rf"\A({ACCOUNT_PATTERN})[_-]{DATE_PATTERN}", 1),
-    )
+    return F.nullif(F.regexp_extract(_col(key), _VALID_KEY, 1), F.lit(""))
 
 
 def key_date(key: Column | str) -> Column:
     """Date part of a valid key (NULL for an invalid one)."""
-    k = _col(key)
-    return F.when(
-        key_layout(k) != "invalid",
-        F.regexp_extract(k, rf"\A(?:{ACCOUNT_PATTERN})[_-]({DATE_PATTERN})", 1),
-    )
+    return _col(key).substr(F.length(key_account(key)) + 2, F.lit(_DATE_LENGTH))
 
 
 def rehashed_key(key: Column | str) -> Column:

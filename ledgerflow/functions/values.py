@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.keys import MONTH_ABBREVIATIONS
 
 AMOUNT_PRECISION, AMOUNT_SCALE = 20, 6
+# Any number, and one that fits as it is written.
 _NUMBER = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[Ee]([+-]?[0-9]+))?\z"
-_NAMED_MONTH = r"\A([0-9]{2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{2})\z"
+_PLAIN_NUMBER = rf"\A[+-]?0*[0-9]{{1,{AMOUNT_PRECISION - AMOUNT_SCALE}}}(?:\.[0-9]{{1,{AMOUNT_SCALE}}}0*)?\z"
+_NAMED_MONTH = r"\A[0-9]{2}-(?:" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{2}\z"
 _NUMBERED_MONTH = r"\A([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 
 
@@ -38,7 +40,16 @@ def exact_amount(text: Column | str) -> Column:
     value = F.when(significant == "", F.lit(0).cast(kind)).when(
         fits, F.concat(sign, significant, F.lit("E"), last.cast("string")).try_cast(kind)
     )
-    return F.when(number.rlike(_NUMBER), value)
+    # Most amounts are plain and need none of the steps above.
+    return F.when(number.rlike(_PLAIN_NUMBER), number.try_cast(kind)).when(number.rlike(_NUMBER), value)
+
+
+def short_date(text: Column) -> Column:
+    """The DATE of text known to have the form ``dd-Mon-yy``, year 20yy, or
+    NULL if there is no such day."""
+    place = F.instr(F.lit("".join(MONTH_ABBREVIATIONS)), text.substr(4, 3))
+    month = F.floor((place + 2) / 3).cast("string")
+    return F.concat(F.lit("20"), text.substr(8, 2), F.lit("-"), month, F.lit("-"), text.substr(1, 2)).try_cast("date")
 
 
 def calendar_date(text: Column | str) -> Column:
@@ -46,9 +57,6 @@ def calendar_date(text: Column | str) -> Column:
     ``d-m-yyyy`` (one or two digits for day and month), or NULL where the
     text is neither or there is no such day."""
     text = F.col(text) if isinstance(text, str) else text
-    day, month, year = (F.regexp_extract(text, _NAMED_MONTH, i) for i in range(1, 4))
-    place = F.instr(F.lit("".join(MONTH_ABBREVIATIONS)), month)
-    named = F.concat_ws("-", F.concat(F.lit("20"), year), F.floor((place + 2) / 3).cast("string"), day)
     day, month, year = (F.regexp_extract(text, _NUMBERED_MONTH, i) for i in range(1, 4))
-    numbered = F.when(year != "0000", F.concat_ws("-", year, month, day))
-    return F.when(text.rlike(_NAMED_MONTH), named).when(text.rlike(_NUMBERED_MONTH), numbered).try_cast("date")
+    numbered = F.when(year != "0000", F.concat_ws("-", year, month, day)).try_cast("date")
+    return F.when(text.rlike(_NAMED_MONTH), short_date(text)).when(text.rlike(_NUMBERED_MONTH), numbered)

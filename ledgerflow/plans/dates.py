@@ -1,10 +1,12 @@
-"""Date-range jobs over ``date_ranges``."""
+"""Date-range jobs over ``date_ranges``, alone and with the position log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import dates
+from ledgerflow.operators.coverage import coverage_by_chunk
+from ledgerflow.plans.positions import read_log
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
 
@@ -21,6 +23,13 @@ def date_range_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.date_range_rejects(read_table(spark, data_dir, "date_ranges"))
 
 
+def backfill_coverage_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many positions the store holds in each chunk of every valid range,
+    and on how many of its days it holds none."""
+    chunks = dates.split_date_ranges(read_table(spark, data_dir, "date_ranges"))
+    return coverage_by_chunk(chunks, read_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the rejects.
 
 DATE_RANGE_REJECTS_SQL = """

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import keys
-from ledgerflow.functions.messages import distinct_records, parse_messages
+from ledgerflow.functions.messages import distinct_records, message_order, parse_messages
+from ledgerflow.functions.values import calendar_date
 from ledgerflow.operators import lookups, versions
+from ledgerflow.operators.balances import differing_balances, stored_balances
 from ledgerflow.plans.positions import busiest_account, read_log
 from ledgerflow.sources.tables import append_table, read_table, write_table
 from ledgerflow.workspace import run_dir
@@ -152,3 +154,18 @@ def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     append_table(message_balance_updates(valid), segment)
     log = read_log(spark, data_dir).unionByName(spark.read.parquet(segment))
     return write_table(versions.latest_values(log), f"{work}/current")
+
+
+def reconcile_messages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and days whose newest received amount and newest stored
+    balance disagree. Replays change nothing, as only the newest message of
+    an account and day counts."""
+    received = (
+        parsed_messages(spark, data_dir)
+        .where(F.col("valid"))
+        .select(F.col("accountKey").alias("account"), calendar_date("date").alias("position_date"), "amount", message_order().alias("_order"))
+        .where("position_date is not null")
+        .groupBy("account", "position_date")
+        .agg(F.max_by("amount", "_order").alias("balance"))
+    )
+    return differing_balances(received, stored_balances(read_log(spark, data_dir)))

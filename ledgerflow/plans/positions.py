@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import key_account, key_layout
 from ledgerflow.operators import lookups, scans, versions
-from ledgerflow.operators.balances import balance_movements
+from ledgerflow.operators.balances import balance_movements, balances_on_days, monthly_statements
 from ledgerflow.operators.periods import validity_periods
 from ledgerflow.sources.tables import read_table, write_table
 from ledgerflow.workspace import run_dir
@@ -222,6 +222,18 @@ def account_balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_movements(read_log(spark, data_dir), run_dir(spark, "account_balance_movements"))
 
 
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening and closing balance of every account and month, also of months
+    without positions."""
+    return monthly_statements(read_log(spark, data_dir))
+
+
+def balances_on_requested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance in force on each requested account and day, which may be
+    that of an earlier day."""
+    return balances_on_days(read_log(spark, data_dir), read_lookups(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # the input tables registered as views under their own names.
 

@@ -94,7 +94,8 @@ def test_a_busy_key_is_spread_over_partitions(spark, hot_log, many_partitions):
     assert rows.select("_part").distinct().count() > 1
 
 
-def _days(data_dir: str) -> dict:
+def python_days(data_dir: str) -> dict:
+    """The newest balance of each account and day, as written."""
     pattern = re.compile(rf"([0-9]+(?:_INS[0-9]+)?)(?:_([0-9]{{2}}-(?:{'|'.join(MONTHS)})-[0-9]{{2}})(?:_-?[0-9]+)?|-([0-9]{{2}}-(?:{'|'.join(MONTHS)})-[0-9]{{2}}))")
     best: dict = {}
     for w in pq.read_table(os.path.join(data_dir, "position_writes.parquet")).to_pylist():
@@ -104,12 +105,13 @@ def _days(data_dir: str) -> dict:
             order = (w["version"], w["seq"])
             if (m[1], day) not in best or order > best[m[1], day][0]:
                 best[m[1], day] = (order, w["balance"])
-    return {k: python_amount(v) for k, (_, v) in best.items()}
+    return {k: v for k, (_, v) in best.items()}
 
 
 def test_balance_movements(spark, folder, many_partitions):
     want, last = set(), {}
-    for (account, day), balance in sorted(_days(folder).items()):
+    for (account, day), text in sorted(python_days(folder).items()):
+        balance = python_amount(text)
         if balance is not None:
             before = last.get(account)
             want.add((account, day, balance, before and before[0], None if before is None else balance - before[1]))
