@@ -9,6 +9,8 @@ recompute from files every executor can see.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,18 @@ def has_shared_dir(spark: SparkSession) -> bool:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for tables that ``job`` needs only until the block ends;
+    it is made here and removed at the end."""
+    path = run_dir(spark, job)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) or not files.mkdirs(folder):
+        raise RuntimeError(f"could not make {path}")
+    try:
+        yield path
+    finally:
+        files.delete(folder, True)
