@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,22 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.tables import write_table
 
 
-def shared_keys(pairs: DataFrame, work_path: str) -> DataFrame:
+def shared_keys(pairs: DataFrame, work_path: str, *, passes: int = 1) -> DataFrame:
     """The keys of ``pairs`` (key, value) that have two values or more, with
     the smallest as ``first``, written at ``work_path``.
 
     Keys are combined within each task before the exchange, so a very common
     key costs one row per task. Joining the written table, not the
-    aggregate, lets adaptive execution split such a key's rows.
+    aggregate, lets adaptive execution split such a key's rows. With more
+    ``passes``, ``pairs`` is read as often and each pass shuffles its share
+    of the keys, so the shuffle takes that much less disk at a time.
     """
-    ends = pairs.groupBy("key").agg(F.min("value").alias("first"), F.max("value").alias("last"))
-    return write_table(ends.where("first <> last").select("key", "first"), work_path)
+    written = []
+    for i in range(passes):
+        own = pairs.where(F.pmod(F.shiftright("key", 32), F.lit(passes)) == i) if passes > 1 else pairs
+        ends = own.groupBy("key").agg(F.min("value").alias("first"), F.max("value").alias("last"))
+        written.append(write_table(ends.where("first <> last").select("key", "first"), f"{work_path}/{i}"))
+    return reduce(DataFrame.unionByName, written)
 
 
 #: Size of a key filter: 8 MiB, however many keys there are.

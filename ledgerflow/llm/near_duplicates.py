@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, LongType
 from ledgerflow.llm.links import connected_components, key_filter, may_hold, shared_keys
 from ledgerflow.llm.words import find_words, mix, shingles, text_blocks
 from ledgerflow.sources.tables import read_table, write_table
-from ledgerflow.workspace import run_dir
+from ledgerflow.workspace import run_dir, scratch_dir
 
 COORDINATES = 256
 LEAF = 32
@@ -39,6 +39,9 @@ STEP_SHINGLES = 1 << 18
 #: Points that one task compares within their groups at most.
 TASK_POINTS = 20_000
 
+#: Signatures are compared in so many passes, each of which shuffles its share.
+SIGNATURE_PASSES = 3
+
 Ratio = tuple[int, int]
 
 
@@ -107,10 +110,15 @@ def set_ids(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def count_points(hashes: np.ndarray, docs: np.ndarray) -> pa.Array:
-    """Each set's point: a byte for each of its 16 to 256 hash groups, about
-    eight hashes a group. Larger sets fill more; a full byte stays 255."""
+    """Each set's point: a byte for each of its hash groups, 16 at least.
+
+    There are about eight hashes a group, and up to 16 from 256 groups on:
+    with more, unrelated sets have much the same counts and their bound says
+    nothing. A full byte stays 255.
+    """
+    n = np.maximum(np.diff(docs), 1)
+    groups = 1 << np.maximum(np.minimum(np.ceil(np.log2(n / 8)), np.maximum(np.ceil(np.log2(n / 16)), 8)), 4).astype(np.int64)
     n = np.diff(docs)
-    groups = 1 << np.clip(np.ceil(np.log2(np.maximum(n, 1) / 8)), 4, 8).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(groups)])
     doc = np.repeat(np.arange(len(n)), n)
     cell = offsets[doc] + (hashes & (groups[doc] - 1).astype(np.uint64)).astype(np.int64)
@@ -168,23 +176,44 @@ def link_points(sizes: np.ndarray, points: list[bytes], least: Ratio) -> list[tu
     near copies cost little more than one pass.
     """
     part, whole = least
-    groups = min(map(len, points))
-    # Low bits choose the group, so a longer point folds onto a shorter one.
-    counts = np.array([np.frombuffer(p, np.uint8).reshape(-1, groups).sum(0, dtype=np.uint16) for p in points])
-    # A full byte stands for any number, so it mustn't lower the bound.
-    counts[[b"\xff" in p for p in points]] = np.iinfo(np.uint16).max
+    lengths = np.array([len(p) for p in points])
+    levels = sorted(set(lengths.tolist()))
+    # The sets of each length that nothing is linked to yet, and their counts at each level.
+    rest = {n: np.flatnonzero(lengths == n) for n in levels}
+    left = {}
+    for n in levels:
+        counts = np.frombuffer(b"".join(points[i] for i in rest[n]), np.uint8).reshape(-1, n)
+        full = (counts == 255).any(1)
+        for groups in levels[: levels.index(n) + 1]:
+            # Low bits choose the group, so a longer point folds onto a shorter one.
+            left[n, groups] = counts.reshape(len(counts), -1, groups).sum(1, dtype=np.uint16)
+            # A full byte stands for any number, so it mustn't lower the bound.
+            left[n, groups][full] = np.iinfo(np.uint16).max
     links, reached = [], []
-    rest, left = np.arange(len(points)), counts
-    while len(rest):
+
+    def keep(n: int, kept: slice | np.ndarray) -> None:
+        rest[n] = rest[n][kept]
+        for groups in levels[: levels.index(n) + 1]:
+            left[n, groups] = left[n, groups][kept]
+
+    def reach(n: int, place: int) -> None:
+        reached.append((int(rest[n][place]), {groups: left[n, groups][place] for groups in levels if groups <= n}))
+
+    while any(map(len, rest.values())):
         if not reached:
-            reached, rest, left = [rest[0]], rest[1:], left[1:]
-        i = reached.pop()
-        bound = np.minimum(left, counts[i]).sum(1, dtype=np.int64)
-        near = bound * (whole + part) >= part * (sizes[rest] + sizes[i])
-        if near.any():
-            links += [(int(i), int(j)) for j in rest[near]]
-            reached += rest[near].tolist()
-            rest, left = rest[~near], left[~near]
+            n = next(n for n in levels if len(rest[n]))
+            reach(n, 0)
+            keep(n, slice(1, None))
+        i, counts = reached.pop()
+        for n in levels:
+            groups = min(n, int(lengths[i]))
+            bound = np.minimum(left[n, groups], counts[groups]).sum(1, dtype=np.int64)
+            near = bound * (whole + part) >= part * (sizes[rest[n]] + sizes[i])
+            if near.any():
+                links += [(i, int(j)) for j in rest[n][near]]
+                for place in np.flatnonzero(near):
+                    reach(n, place)
+                keep(n, ~near)
     return links
 
 
@@ -358,7 +387,7 @@ def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, lea
     """
     sets = write_table(describe_sets(docs, size, least), f"{work_path}/sets")
     pairs = sets.where("set_id is not null").select(F.explode("signatures").alias("key"), F.col("set_id").alias("value"))
-    shared = shared_keys(pairs, f"{work_path}/signatures")
+    shared = shared_keys(pairs, f"{work_path}/signatures", passes=SIGNATURE_PASSES)
     hits = _signature_pairs(sets, key_filter(shared)).join(shared, "key").select("key", "value", "least").distinct()
     hits = write_table(hits, f"{work_path}/hits")
     # A set with fewer common signatures has no similar one, and would only tie unrelated groups together.
@@ -390,9 +419,11 @@ def near_duplicate_groups(docs: DataFrame, work_path: str, *, size: int = 5, lea
 
 def one_of_each_group(docs: DataFrame, work_path: str, **how) -> DataFrame:
     """``docs`` without near duplicates: of each group the smallest doc_id stays."""
-    groups = near_duplicate_groups(docs, work_path, **how)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(write_table(gone, f"{work_path}/gone"), "doc_id", "left_anti").select(*docs.columns)
+    with scratch_dir(docs.sparkSession, "near_duplicates") as scratch:
+        groups = near_duplicate_groups(docs, scratch, **how)
+        gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+        gone = write_table(gone, f"{work_path}/gone")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
