@@ -70,6 +70,8 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
     its own class and, if a larger partner may be in the next, of that.
     Groups that are empty in both sets agree too, but give a signature only
     where they may be all that agree; elsewhere a set shares fewer for them.
+    All sets of a class would have such signatures in common, so how many
+    groups agree at least is reckoned from each set's own size.
     """
     part, whole = least
     n = np.diff(docs)
@@ -82,8 +84,10 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
         kind = own + step
         meets = (n > 0) & ((step == 0) | (n * whole >= part * (limits[own] + 1)))
         differ = (whole - part) * 2 * limits[kind] // (whole + part)
-        spare = spare_groups(differ)
-        groups = differ + spare
+        groups = differ + spare_groups(differ)
+        # A similar set isn't larger than the class, nor than this set's size allows.
+        partner = np.minimum(limits[kind], n * whole // part)
+        agree = groups - (whole - part) * (n + partner) // (whole + part)
         doc = np.repeat(np.arange(len(n)), n)
         group = ((hashes >> np.uint64(32)) * groups[doc].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         new = np.ones(len(hashes), bool)
@@ -95,8 +99,8 @@ def group_signatures(hashes: np.ndarray, docs: np.ndarray, least: Ratio) -> tupl
         found.append((doc[begin], mix(sums[end] - sums[begin] + mix(salt[doc[begin]] + group[begin].astype(np.uint64)))))
         # Where empty groups may be all that agree, they count too.
         filled = np.bincount(doc[begin], minlength=len(n))
-        shared = np.where(meets, np.minimum(shared, np.maximum(spare - (groups - filled), 1)), shared)
-        for i in np.flatnonzero(meets & (groups - filled >= spare)):
+        shared = np.where(meets, np.minimum(shared, np.maximum(agree - (groups - filled), 1)), shared)
+        for i in np.flatnonzero(meets & (groups - filled >= agree)):
             empty = np.setdiff1d(np.arange(groups[i]), group[docs[i] : docs[i + 1]])
             found.append((np.full(len(empty), i), mix(mix(salt[i] + empty.astype(np.uint64)))))
     rows, signatures = (np.concatenate(x) for x in zip(*found, strict=True))
