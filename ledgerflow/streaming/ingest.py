stream_account_positions: cache a smaller micro-batch

Symptom: a micro-batch is read from the cache by all four logs it writes, and the cache held every message's XML, its key and other columns that no log keeps.
Evidence: over 404,000 messages the cached batch took 94.5 MB, and three more passes read 283 MB (Spark's event log). With batches of up to 16 GB, that is what fills executor storage or goes to disk.
Fix: cache only the columns that the logs write, and a message's bytes only where the message is rejected and goes to the quarantine.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 370 -> 337 s, shuffle 0.18 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 0.97 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1422 -> 1195 s, shuffle 1.07 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 18.85 -> 5.77 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 401 -> 337 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 0.96 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -113,7 +113,13 @@ class PositionStream(StreamLogs):
     # Writing one micro-batch -------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int, position_table: DataFrame | None) -> None:
-        parsed = parse_messages(topic_records(batch, self.topic)).persist()
+        # Each log below reads the cached batch, so it holds only what they
+        # write, and a message's bytes only where they go to the quarantine.
+        parsed = parse_messages(topic_records(batch, self.topic))
+        parsed = parsed.select(
+            "topic", "partition", "offset", "timestamp", "num", "accountKey", "amount", "date",
+            "valid", "reason", F.when(~F.col("valid"), F.col("value")).alias("value"),
+        ).persist()
         try:
             rejected = parsed.where(~F.col("valid")).select("topic", "partition", "offset", "value", "reason")
             self.write_batch(rejected, "rejects", batch_id)

@@ -18,7 +18,7 @@ import pytest
 from ledgerflow.plans import messages as M
 from ledgerflow.plans import streams as S
 from ledgerflow.streaming.ingest import PositionStream, run_position_stream
-from ledgerflow.streaming.sources import record_file_stream
+from ledgerflow.streaming.sources import RECORD_SCHEMA, record_file_stream
 from tests.compare import spark_rows
 from tests.test_messages import distinct_records, python_parse
 
@@ -198,6 +198,34 @@ def test_gate_checks_the_seeded_table_only(spark, prefix, accounts, per_batch):
     assert got == {f"{account}_07-Mar-16" for account in accounts | ({"400"} if accounts else set())}
 
 
+def test_a_batch_caches_only_what_its_logs_write(spark, monkeypatch):
+    # Messages made up for the test: most of their bytes are an element that
+    # no log keeps. One is a replay, and two are rejected.
+    note = "".join(chr(97 + i * i % 26) for i in range(20_000))
+    values = [_message(f"{i}", f"{i}.00").replace(b"</account>", f"<note>{i}{note}</note></account>".encode()) for i in range(50)]
+    rejected = {(50, None, "null value"), (51, b"<account>\xff", "not utf-8")}
+    start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, value, "ledger.accounts", 0, i, start, 0) for i, value in enumerate([*values, None, b"<account>\xff"])]
+    cached = []
+    write = PositionStream.write_batch
+
+    def write_and_measure(self, written, name, batch_id):
+        write(self, written, name, batch_id)
+        relation = written.select("*")._jdf.queryExecution().withCachedData().collectLeaves().head()
+        assert relation.nodeName() == "InMemoryRelation"
+        cached.append(relation.stats().sizeInBytes())
+
+    monkeypatch.setattr(PositionStream, "write_batch", write_and_measure)
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    pipeline.process_batch(spark.createDataFrame([*rows, rows[0]], RECORD_SCHEMA), 0, None)
+    assert max(cached) < sum(map(len, values)) / 10
+
+    assert {(r["offset"], r["value"] and bytes(r["value"]), r["reason"]) for r in pipeline.rejects(spark).collect()} == rejected
+    assert sorted(r["balance"] for r in pipeline.positions(spark).collect()) == sorted(f"{i}.00" for i in range(50))
+    assert pipeline.snapshot(spark).count() == 50
+    assert [tuple(r) for r in pipeline.offsets(spark).collect()] == [("ledger.accounts", 0, 51, 52)]
+
+
 def test_compacted_read_equals_reading_every_batch(spark, folder):
     assert set(spark_rows(S.compact_stream_logs(spark, folder))) == set(
         spark_rows(S.stream_account_positions(spark, folder))
