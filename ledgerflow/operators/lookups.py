stream_position_snapshot: let the existence gate stop at the first match

Symptom: before its first snapshot, the stream read from every partition of the position table to learn whether one key exists, and then read back the decision it had just written.
Evidence: Spark plans isEmpty with an exchange, so all 8 partitions ran a task and read 32,768 rows for one match; writing and reading the decision took 8 more tasks, 5 of them empty (Spark's event log). The number of tasks grows with the table.
Fix: take one row, which looks through one partition first and through more only while nothing is found. The batch that decides keeps the decision; only later runs read it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 379 -> 393 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.01 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1372 -> 1214 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 6.07 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 422 -> 344 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.01 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -73,9 +73,10 @@ def snapshot_lookup(
 def gate_open(table: DataFrame, prefix: str, *, key: str = KEY) -> bool:
     """Whether ``table`` holds a key starting with ``prefix``.
 
-    An existence check: Spark stops at the first matching row, and the
-    prefix is pushed into the scan."""
-    return not table.where(key_starts_with(prefix, key=key)).select(key).isEmpty()
+    An existence check: the prefix is pushed into the scan, and Spark takes
+    one partition, then a few more at a time, until it has a row.
+    ``isEmpty`` would start a task for every partition of the table."""
+    return bool(table.where(key_starts_with(prefix, key=key)).select(key).take(1))
 
 
 def gate_on_existing(positions: DataFrame, table: DataFrame, prefix: str, *, key: str = KEY) -> DataFrame:

@@ -164,8 +164,11 @@ class PositionStream(StreamLogs):
             path = f"{self.root}/gate"
             if batch_id == 0:
                 opened = position_table is not None and gate_open(position_table, self.gate_prefix)
-                spark.range(1).select(F.lit(opened).alias("open")).write.mode("overwrite").parquet(path)
-            self._gate = spark.read.parquet(path).first()["open"]
+                decision = spark.range(1).coalesce(1).select(F.lit(opened).alias("open"))
+                decision.write.mode("overwrite").parquet(path)
+                self._gate = opened
+            else:
+                self._gate = spark.read.schema("open boolean").parquet(path).first()["open"]
         return self._gate
 
 

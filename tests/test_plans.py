@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow import settings
-from ledgerflow.operators import versions
+from ledgerflow.operators import lookups, versions
 from ledgerflow.plans import cells, dates, extracts, keys, loads, messages, positions
 
 
@@ -87,3 +87,25 @@ def test_range_layout_combines_keys_before_the_range_exchange(spark, small):
     # Top-down: the range exchange sits above the hash exchange of the
     # de-duplication, whose partial aggregate runs before it.
     assert plan.index("Exchange rangepartitioning(row_key") < plan.index("Exchange hashpartitioning(row_key")
+
+
+def test_existence_gate_stops_at_the_first_partition_with_a_row(spark):
+    keys_in_eight = spark.range(0, 80, 1, 8).selectExpr("concat('777_', id) as row_key")
+    spark.sparkContext.setJobGroup("gate", "existence gate")
+    try:
+        assert lookups.gate_open(keys_in_eight, "777")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("gate") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1]
+
+
+def test_existence_gate_looks_through_every_partition(spark):
+    # Keys in the last partition only, twice; NULL keys match no prefix.
+    late = spark.range(0, 80, 1, 8).selectExpr("if(id >= 78, '777_07-Mar-16', null) as row_key")
+    assert lookups.gate_open(late, "777") and lookups.gate_open(late, "")
+    assert not lookups.gate_open(late, "778")
+    assert not lookups.gate_open(late.where("row_key is null"), "")
+    assert not lookups.gate_open(late.where("false"), "")
