stream_restart_resume: shuffle each update's timestamp once

Symptom: reading the position table back is the stream's largest shuffle, and it carried the timestamp of every update twice.
Evidence: max_by sends the value (balance, timestamp) and the order (timestamp, partition, offset) side by side; resolving 381,714 updates shuffled 14.5 MB.
Fix: take the greatest (order, balance) per key and read the timestamp from the order. The same message wins; replays are equal rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 428 -> 383 s, shuffle 0.18 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1397 -> 1342 s, shuffle 1.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 21.42 -> 8.34 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 379 -> 402 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -79,12 +79,13 @@ class PositionStream(StreamLogs):
 
     def positions(self, spark: SparkSession) -> DataFrame:
         """The position table: per row key, the balance of the newest message
-        and that message's timestamp."""
+        and that message's timestamp, which the shuffle carries once, as a
+        part of the order."""
         return (
             self.read_log(spark, "position_updates")
             .groupBy("row_key")
-            .agg(F.max_by(F.struct("balance", "timestamp"), message_order()).alias("_w"))
-            .select("row_key", F.col("_w.balance").alias("balance"), F.col("_w.timestamp").alias("updated_at"))
+            .agg(F.max(F.struct(message_order().alias("order"), "balance")).alias("_w"))
+            .select("row_key", "_w.balance", F.col("_w.order.timestamp").alias("updated_at"))
         )
 
     def snapshot(self, spark: SparkSession) -> DataFrame:

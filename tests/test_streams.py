@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -226,6 +227,24 @@ def test_a_batch_caches_only_what_its_logs_write(spark, monkeypatch):
     assert [tuple(r) for r in pipeline.offsets(spark).collect()] == [("ledger.accounts", 0, 51, 52)]
 
 
+def test_positions_resolve_by_order_and_shuffle_each_timestamp_once(spark):
+    # Updates made up for the test. Key a: the greatest balance is the oldest.
+    # Key b: equal times, so partition and then offset decide. Key c: replays.
+    early, late = dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 2)
+    rows = [
+        ("a", "9.00", early, 9, 9), ("a", "", late, 0, 0),
+        ("b", "1.00", late, 1, 0), ("b", "8.00", late, 0, 7), ("b", "0.50", late, 1, 1),
+        ("c", "3.00", early, 0, 1), ("c", "3.00", early, 0, 1),
+    ]
+    pipeline = PositionStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    updates = spark.createDataFrame(rows, PositionStream.schemas["position_updates"])
+    pipeline.write_batch(updates.repartition(3), "position_updates", 0)
+    got = pipeline.positions(spark)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"functions=\[partial_.*", plan)[0].count("timestamp#") == 1
+    assert sorted(map(tuple, got.collect())) == [("a", "", late), ("b", "0.50", late), ("c", "3.00", early)]
+
+
 def test_compacted_read_equals_reading_every_batch(spark, folder):
     assert set(spark_rows(S.compact_stream_logs(spark, folder))) == set(
         spark_rows(S.stream_account_positions(spark, folder))
