stream_restart_resume: read a table that isn't written yet without a job

Symptom: every read of a stream's logs looks for a compaction first; on a stream that was never compacted, this ran a job over no rows.
Evidence: the event log shows that job with 6 tasks on 6 cores. It has a task for every core of the cluster.
Fix: give the table an empty relation, which Spark answers without a job.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 428 -> 383 s, shuffle 0.18 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1397 -> 1342 s, shuffle 1.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 21.42 -> 8.34 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 379 -> 402 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,7 +68,9 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        # The filter makes the plan an empty relation; without it, reading no
+        # rows is a job with a task for every core of the cluster.
+        return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -3,11 +3,14 @@ once, and jobs over the log run no Python."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from ledgerflow import settings
 from ledgerflow.operators import lookups, versions
 from ledgerflow.plans import cells, dates, extracts, keys, loads, messages, positions
+from ledgerflow.sources.tables import read_written
 
 
 def plan_text(df) -> str:
@@ -89,6 +92,14 @@ def test_range_layout_combines_keys_before_the_range_exchange(spark, small):
     assert plan.index("Exchange rangepartitioning(row_key") < plan.index("Exchange hashpartitioning(row_key")
 
 
+def test_a_table_not_written_yet_is_read_without_a_job(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/none"
+    missing = read_written(spark, path, "row_key string, version bigint")
+    assert missing.dtypes == [("row_key", "string"), ("version", "bigint")]
+    assert plan_text(missing).startswith("LocalTableScan <empty>")
+    assert missing.collect() == [] and missing.count() == 0
+
+
 def test_existence_gate_stops_at_the_first_partition_with_a_row(spark):
     keys_in_eight = spark.range(0, 80, 1, 8).selectExpr("concat('777_', id) as row_key")
     spark.sparkContext.setJobGroup("gate", "existence gate")
